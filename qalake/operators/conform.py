@@ -62,3 +62,61 @@ def with_month_key(df: DataFrame, candidates=("creation_date", "date"),
     """Add the ``YYYY-MM`` of the UTC month of the table's time column."""
     col = pick_time_column(df, candidates)
     return df.withColumn(name, month_key(parse_time(F.col(col))))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the same conformance, used by the tests to check the
+# Spark jobs against an independent engine. Raw views are named after the tables.
+
+def sql_time(col: str) -> str:
+    """DuckDB text -> UTC timestamp with the same rules as ``cast_timestamp``."""
+    return (f"(CASE WHEN {col} ~ '.*[+-][0-9]{{2}}:[0-9]{{2}}$' "
+            f"THEN try_cast(left({col}, length({col}) - 6) AS TIMESTAMP) "
+            f"- (CASE WHEN substr({col}, -6, 1) = '-' THEN -1 ELSE 1 END) "
+            f"* (to_hours(try_cast(substr({col}, -5, 2) AS INT)) + to_minutes(try_cast(substr({col}, -2, 2) AS INT))) "
+            f"ELSE try_cast(regexp_replace({col}, ' UTC$', '') AS TIMESTAMP) END)")
+
+
+def _sql_int(col: str, raw_type: str) -> str:
+    if raw_type == "DOUBLE":
+        return (f"(CASE WHEN NOT isnan({col}) AND trunc({col}) BETWEEN -2147483648 AND 2147483647 "
+                f"THEN trunc({col})::INTEGER END)")
+    return f"(CASE WHEN {col} BETWEEN -2147483648 AND 2147483647 THEN {col}::INTEGER END)"
+
+
+def _sql_conformed(table: str, raw_types: dict[str, str]) -> str:
+    out = []
+    for f in schemas.schema_for(table).fields:
+        c, raw = f'"{f.name}"', raw_types.get(f.name, "VARCHAR")
+        t = f.dataType.simpleString()
+        if f.name == "group_by_date":
+            expr = f"try_cast({c} || '-01' AS TIMESTAMP)"
+        elif t == "int":
+            expr = _sql_int(c, raw)
+        elif t == "timestamp":
+            expr = sql_time(c) if raw == "VARCHAR" else "NULL::TIMESTAMP"
+        elif t == "boolean":
+            expr = c if raw == "BOOLEAN" else f"(CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+        else:
+            expr = c if raw == "VARCHAR" else f"{c}::VARCHAR"
+        out.append(f"{expr} AS {c}")
+    out.append("try_cast(group_by_date || '-01' AS DATE) AS month")
+    return f"SELECT {', '.join(out)} FROM {table}"
+
+
+_POST_DOUBLES = {"accepted_answer_id", "community_owned_date", "favorite_count", "last_editor_user_id",
+                 "owner_user_id", "parent_id"}
+_RAW_TYPES = {
+    "posts_questions": {**{c: "DOUBLE" for c in _POST_DOUBLES},
+                        **{c: "BIGINT" for c in ("id", "answer_count", "comment_count", "post_type_id",
+                                                 "score", "view_count")}},
+    "posts_answers": {**{c: "DOUBLE" for c in _POST_DOUBLES | {"title", "answer_count", "tags", "view_count"}},
+                      **{c: "BIGINT" for c in ("id", "comment_count", "post_type_id", "score", "parent_id")}},
+    "badges": {"id": "BIGINT", "user_id": "BIGINT", "class": "BIGINT", "tag_based": "BOOLEAN"},
+    "users": {"age": "DOUBLE", **{c: "BIGINT" for c in ("id", "reputation", "up_votes", "down_votes", "views")}},
+}
+
+# CTEs q, a, b, u: the four raw views conformed (questions, answers, badges, users).
+CONFORMED_TABLES_SQL = "WITH " + ",\n".join(
+    f"{alias} AS ({_sql_conformed(t, _RAW_TYPES[t])})"
+    for alias, t in (("q", "posts_questions"), ("a", "posts_answers"), ("b", "badges"), ("u", "users")))

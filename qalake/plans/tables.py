@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake import schemas
+from qalake.operators.conform import CONFORMED_TABLES_SQL as _C
 from qalake.operators.conform import conform, with_month_key as add_month_key
 from qalake.session import ensure_utc
 from qalake.sources.raw import read_conformed, read_raw
@@ -111,3 +112,40 @@ def questions_answers_full_join(spark: SparkSession, data_dir: str) -> DataFrame
     j = q.join(a, q.id == a.parent_id, "full")
     return j.select(q.id.alias("question_id"), q.creation_date.alias("question_date"), q.accepted_answer_id,
                     a.id.alias("answer_id"), a.parent_id, a.creation_date.alias("answer_date"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over raw views named after the tables.
+
+CONFORM_POSTS_SQL = _C + " SELECT * FROM q UNION ALL SELECT * FROM a"
+UNION_MONTHS_SQL = CONFORM_POSTS_SQL
+CONFORM_BADGES_SQL = _C + " SELECT * FROM b"
+CONFORM_TABLE_SQL = CONFORM_BADGES_SQL
+CONFORM_USERS_SQL = _C + " SELECT * FROM u"
+GOLD_BADGES_SQL = _C + " SELECT * FROM b WHERE class = 1"
+
+WITH_MONTH_KEY_SQL = _C + """
+SELECT 'posts_questions' AS table_name, q.id::BIGINT AS id, strftime(q.creation_date, '%Y-%m') AS month_key FROM q
+UNION ALL
+SELECT 'badges', b.id::BIGINT, strftime(b.date, '%Y-%m') FROM b"""
+
+FILTER_MONTH_SQL = f"""
+SELECT id, title, creation_date, answer_count, group_by_date FROM posts_questions
+WHERE group_by_date = '{PREVIEW_MONTH}'"""
+
+PREVIEW_MONTH_SQL = f"""
+SELECT id, title, creation_date, 21 AS n_columns FROM posts_questions
+WHERE group_by_date = '{PREVIEW_MONTH}' ORDER BY id LIMIT 5"""
+
+BADGES_WITH_USERS_SQL = _C + """
+SELECT b.id AS badge_id, b.name, b.class, b.date, u.id AS user_id, u.creation_date, u.reputation
+FROM b JOIN u ON b.user_id = u.id"""
+
+USERS_WITH_BADGES_SQL = _C + """
+SELECT u.id AS user_id, u.reputation, u.creation_date, b.id AS badge_id, b.name, b.class
+FROM u LEFT JOIN b ON u.id = b.user_id"""
+
+QUESTIONS_ANSWERS_FULL_JOIN_SQL = _C + """
+SELECT q.id AS question_id, q.creation_date AS question_date, q.accepted_answer_id,
+       a.id AS answer_id, a.parent_id, a.creation_date AS answer_date
+FROM q FULL OUTER JOIN a ON q.id = a.parent_id"""

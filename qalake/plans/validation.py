@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qalake import schemas
 from qalake.operators import validation
+from qalake.operators.conform import sql_time
 from qalake.session import ensure_utc
 from qalake.sources.raw import read_raw
 
@@ -42,3 +43,34 @@ def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def undated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that no month folder would hold."""
     return _each_table(spark, data_dir, validation.undated_rows)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over raw views named after the tables.
+
+def _union_tables(select: str) -> str:
+    return "\nUNION ALL\n".join(select.format(t=t, c=schemas.TIME_COLUMN[t]) for t in schemas.TABLES)
+
+
+DISTINCT_MONTHS_SQL = _union_tables(
+    "SELECT '{t}' AS table_name, group_by_date AS month, count(*)::BIGINT AS rows FROM {t} GROUP BY 2")
+
+REPEATED_ROWS_BY_TABLE_SQL = _union_tables(
+    "SELECT '{t}' AS table_name, (SELECT count(*) FROM {t})::BIGINT AS rows, "
+    "(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS distinct_rows, "
+    "(SELECT count(DISTINCT id) FROM {t})::BIGINT AS distinct_ids")
+
+UNDATED_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, id::BIGINT AS id, {c} AS raw_time FROM {t} "
+    f"WHERE group_by_date IS NULL OR {sql_time(c)} IS NULL"
+    for t, c in ((t, schemas.TIME_COLUMN[t]) for t in schemas.TABLES))
+
+PARSE_SOURCE_TIMES_SQL = f"""
+SELECT form, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE strftime(t, '%Y-%m') <> group_by_date)::BIGINT AS moved_month
+FROM (SELECT CASE WHEN creation_date IS NULL THEN 'null'
+                  {" ".join(f"WHEN regexp_full_match(creation_date, '{p[1:-1]}') THEN '{f}'" for f, p in validation.TIME_FORMS)}
+                  ELSE 'other' END AS form,
+             {sql_time("creation_date")} AS t, group_by_date
+      FROM posts_questions)
+GROUP BY form ORDER BY form"""
