@@ -34,6 +34,19 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, month.alias(schemas.MONTH), *extras)
 
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def conformed_where_equals(raw: DataFrame, table: str, column: str, value: int) -> DataFrame:
+    """Conform a raw table keeping rows whose conformed integer ``column`` equals
+    ``value``. When the raw column is integral the test is also applied to the raw
+    value, where it is equivalent and the Parquet reader can use it (pushdown); the
+    lenient cast would otherwise hide the column from the reader."""
+    if dict(raw.dtypes).get(column) in _INTEGRAL:
+        raw = raw.where(F.col(f"`{column}`") == F.lit(value))
+    return conform(raw, table).where(F.col(f"`{column}`") == F.lit(value))
+
+
 def conform_posts(df: DataFrame) -> DataFrame:
     """Questions or answers to the 21-column post schema plus ``month``."""
     return conform(df, "posts_questions")

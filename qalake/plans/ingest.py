@@ -126,10 +126,14 @@ def catch_up(spark: SparkSession, data_dir: str, zone_root: str, log_path: str)
                        F.lit(now).alias("ended_at")))
         new.select(*log.columns).write.mode("append").parquet(log_path)
     loaded = spark.createDataFrame(pending, "table_name string, month string")
+    if not by_table:
+        return loaded.withColumn("rows", F.lit(0).cast("long"))
     counts = reduce(DataFrame.unionByName, [
-        lake.read_zone_table(spark, zone_root, t).select(
+        lake.read_zone_table(spark, zone_root, t).where(
+            F.col(schemas.MONTH).isin([lake.month_date(m) for m in months])).select(
             F.lit(t).alias("table_name"), F.date_format(schemas.MONTH, "yyyy-MM").alias("month"))
-        for t in schemas.TABLES]).groupBy("table_name", "month").agg(F.count(F.lit(1)).alias("rows"))
+        for t, months in sorted(by_table.items())]).groupBy("table_name", "month").agg(
+        F.count(F.lit(1)).alias("rows"))
     return loaded.join(counts, ["table_name", "month"], "left").select(
         "table_name", "month", F.coalesce("rows", F.lit(0)).alias("rows"))
 

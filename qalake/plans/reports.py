@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from qalake.operators import entities, reports
 from qalake.operators.conform import CONFORMED_TABLES_SQL as _C
 from qalake.session import ensure_utc
-from qalake.sources.raw import read_conformed
+from qalake.operators.conform import conformed_where_equals
+from qalake.sources.raw import read_conformed, read_raw
 
 TENURE_AS_OF = "2022-04-01 00:00:00"  # the fixed clock used for the published tenure reports
 
@@ -29,8 +30,9 @@ def answer_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_gold_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten gold badges most often earned first, with users and mean days."""
-    b, u = _tables(spark, data_dir, "badges", "users")
-    return reports.first_gold_badges(b, u)
+    (u,) = _tables(spark, data_dir, "users")
+    gold = conformed_where_equals(read_raw(spark, data_dir, "badges"), "badges", "class", 1)
+    return reports.first_gold_badges(gold, u)
 
 
 def first_badges_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +43,9 @@ def first_badges_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_gold_badge_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first gold badge with whole days from sign-up."""
-    b, u = _tables(spark, data_dir, "badges", "users")
-    return reports.first_gold_badge_per_user(b, u)
+    (u,) = _tables(spark, data_dir, "users")
+    gold = conformed_where_equals(read_raw(spark, data_dir, "badges"), "badges", "class", 1)
+    return reports.first_gold_badge_per_user(gold, u)
 
 
 def fast_answers_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from qalake import schemas
 from qalake.operators.conform import CONFORMED_TABLES_SQL as _C
-from qalake.operators.conform import conform, with_month_key as add_month_key
+from qalake.operators.conform import conform, conformed_where_equals, with_month_key as add_month_key
 from qalake.session import ensure_utc
 from qalake.sources.raw import read_conformed, read_raw
 
@@ -80,8 +80,9 @@ def union_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conformed gold (class 1) badges."""
-    return conform_badges(spark, data_dir).where(F.col("class") == 1)
+    """Conformed gold (class 1) badges; the class test reaches the Parquet scan."""
+    ensure_utc(spark)
+    return conformed_where_equals(read_raw(spark, data_dir, "badges"), "badges", "class", 1)
 
 
 def badges_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
