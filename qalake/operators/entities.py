@@ -112,12 +112,15 @@ def orphan_rows(users: DataFrame, badges: DataFrame, questions: DataFrame, answe
     reference) and orphans. Each check is an anti join against distinct target ids."""
 
     def check(name: str, rows: DataFrame, ref: str, targets: DataFrame) -> DataFrame:
-        rows = rows.select(ref).where(F.col(ref).isNotNull())
+        # Count rows per reference value first: a value shared by many rows becomes
+        # one row before the join, however skewed the references are.
+        refs = rows.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("_ref")).agg(
+            F.count(F.lit(1)).alias("_n"))
         ids = targets.select(F.col("id").alias("_tid")).where(F.col("_tid").isNotNull()).distinct()
-        flagged = rows.join(ids, rows[ref] == ids["_tid"], "left")
+        flagged = refs.join(ids, refs["_ref"] == ids["_tid"], "left")
         return flagged.agg(
-            F.count(F.lit(1)).alias("checked"),
-            F.count_if(F.col("_tid").isNull()).alias("orphans"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("checked"),
+            F.coalesce(F.sum(F.when(F.col("_tid").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("orphans"),
         ).select(F.lit(name).alias("check_name"), "checked", "orphans")
 
     return (check("badge_user", badges, "user_id", users)

@@ -159,12 +159,14 @@ def first_answer_delays(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """
     q = question_asked(questions)
     a = answers.select("parent_id", F.col("creation_date").alias("answer_date"))
-    cond = (q.id == a.parent_id) & (a.answer_date >= q.asked)
-    joined = q.join(a, cond, "left")
-    # The join output is already partitioned on the question id, so this aggregate
-    # reuses that partitioning instead of shuffling again.
-    return joined.groupBy("id", "asked").agg(F.min("answer_date").alias("first_answer")).select(
-        "id", "asked", weekday(F.col("asked")).alias("question_day"), "first_answer")
+    # Answers meet the one-row-per-id questions in an inner join, so a question with a
+    # huge number of answers can be split by adaptive skew handling; the per-question
+    # minimum then combines map-side before its shuffle.
+    asked = q.select(F.col("id").alias("parent_id"), "asked")
+    firsts = (a.join(asked, "parent_id").where(F.col("answer_date") >= F.col("asked"))
+              .groupBy("parent_id").agg(F.min("answer_date").alias("first_answer")))
+    joined = q.join(firsts, q.id == firsts.parent_id, "left")
+    return joined.select("id", "asked", weekday(F.col("asked")).alias("question_day"), "first_answer")
 
 
 def questions_answered_within(questions: DataFrame, answers: DataFrame, window: timedelta = HOUR) -> DataFrame:

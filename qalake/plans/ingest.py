@@ -35,20 +35,22 @@ def curate_month(raw: DataFrame, zone_root: str, table: str, month: str,
 
 
 def backfill(raw: DataFrame, zone_root: str, table: str, first: str | None = None,
-             last: str | None = None, files_per_month: int = lake.FILES_PER_MONTH) -> None:
+             last: str | None = None, files_per_month: int = lake.FILES_PER_MONTH,
+             rows_per_file: int | None = None) -> None:
     """Load a range of months (all months, the NULL month included, when no range is
     given) in one job. Months in range are replaced; a month in range that now has no
-    rows is left empty; months outside the range are untouched."""
+    rows is left empty; months outside the range are untouched. ``rows_per_file``
+    sizes each month's file count by its rows instead of a fixed count."""
     spark = raw.sparkSession
     if first is None and last is None:
-        lake.write_months(conform(raw, table), zone_root, table, files_per_month)
+        lake.write_months(conform(raw, table), zone_root, table, files_per_month, rows_per_file)
         return
     months = lake.month_range(first, last)
     rows = conform(raw.where(F.col("group_by_date").between(first, last)), table)
     # The distinct months of the range are bounded by the calendar, not by the data.
     with_rows = {r[0] for r in raw.where(F.col("group_by_date").between(first, last))
                  .select("group_by_date").distinct().collect()}
-    lake.write_months(rows, zone_root, table, files_per_month)
+    lake.write_months(rows, zone_root, table, files_per_month, rows_per_file)
     stale = (lake.existing_months(spark, zone_root, table) & set(months)) - with_rows
     lake.empty_months(spark, zone_root, table, stale)
 

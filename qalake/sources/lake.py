@@ -60,14 +60,25 @@ def write_month(df: DataFrame, zone_root: str, table: str, month: str | None,
     return path
 
 
-def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int = FILES_PER_MONTH) -> None:
+def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int = FILES_PER_MONTH,
+                 rows_per_file: int | None = None) -> None:
     """Replace every month present in ``df`` in one job (dynamic partition overwrite).
 
-    Rows shuffle on (month, salt), with the salt a hash of the row id modulo
-    ``files_per_month``: each month is written by up to that many tasks, so a large
-    month is spread out and no month gets more than that many files."""
-    salt = F.pmod(F.xxhash64(F.col("id")), F.lit(files_per_month))
-    (df.repartition(F.col(schemas.MONTH), salt)
+    Rows shuffle on (month, salt), the salt being a hash of the row id modulo the
+    month's file count, so each month is written by that many tasks and gets at most
+    that many files. The count is ``files_per_month``, or, with ``rows_per_file``,
+    sized per month from its row count so that a month holding a large share of the
+    table is spread over proportionally many tasks and files."""
+    if rows_per_file:
+        # One row per month: bounded by the calendar, so it is broadcast.
+        sizes = df.groupBy(F.col(schemas.MONTH).alias("_m")).agg(
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files"))
+        df = df.join(F.broadcast(sizes), df[schemas.MONTH].eqNullSafe(sizes["_m"])).drop("_m")
+        files = F.col("_files")
+    else:
+        files = F.lit(files_per_month)
+    salt = F.pmod(F.xxhash64(F.col("id")), files)
+    (df.repartition(F.col(schemas.MONTH), salt).drop("_files")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
 

@@ -82,3 +82,15 @@ def test_write_month_file_count(spark, small):
     rows = conform(raw.withColumn("group_by_date", F.lit("2020-01")), "users")
     lake.write_month(rows, zone, "users", "2020-01", 4)
     assert len(_files(f"{zone}/users/month=2020-01-01")) == 4
+
+
+def test_file_count_follows_month_size(spark, small):
+    zone = f"{run_dir(spark, 'test')}/curated"
+    raw = read_raw(spark, small, "badges")
+    ingest.backfill(raw, zone, "badges", rows_per_file=5)
+    sizes = {r[0]: r[1] for r in raw.groupBy("group_by_date").count().collect()}
+    for folder, files in _snapshot(zone, "badges").items():
+        month = folder.split("=")[1]
+        key = None if month == lake.NULL_PARTITION else month[:7]
+        assert 1 <= len(files) <= -(-sizes[key] // 5)
+    assert lake.read_zone_table(spark, zone, "badges").count() == raw.count()
