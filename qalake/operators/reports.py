@@ -266,3 +266,40 @@ def reputation_quantiles_by_tenure(users: DataFrame, as_of=None, accuracy: int =
     return out.select("user_Tenure", "users", F.col("_q")[0].cast("double").alias("p50_reputation"),
                       F.col("_q")[1].cast("double").alias("p90_reputation")
                       ).orderBy(F.col("user_Tenure").asc_nulls_first())
+
+
+# ---------------------------------------------------------------- tags and activity
+
+def answer_rate_by_tag(questions: DataFrame, min_questions: int = 1) -> DataFrame:
+    """Per tag: distinct questions carrying it and the percentage with a positive
+    stored answer count, to one place. Tags are split from the ``|``-joined list; a
+    question counts once per distinct tag. Sorted by questions, then tag."""
+    q = (questions.where(F.col("id").isNotNull() & F.col("tags").isNotNull())
+         .select("id", "answer_count", F.explode(F.array_distinct(F.split("tags", r"\|"))).alias("tag"))
+         .where(F.col("tag") != "").dropDuplicates(["id", "tag"]))
+    out = q.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"),
+                               F.count_if(F.col("answer_count") > 0).alias("_answered"))
+    return (out.where(F.col("questions") >= min_questions)
+            .select("tag", "questions",
+                    round_half_up(F.lit(100.0) * F.col("_answered") / F.col("questions"), 1).alias("percent_answered"))
+            .orderBy(F.col("questions").desc(), "tag"))
+
+
+def monthly_activity(questions: DataFrame, answers: DataFrame, badges: DataFrame, users: DataFrame) -> DataFrame:
+    """Per month (the date of the month key, NULL excluded): rows of questions, answers
+    and badges, and distinct users who signed up. One aggregate per table, combined
+    by a union and one more aggregate (no join)."""
+    parts = [
+        questions.select("month", F.lit(1).alias("questions"), F.lit(0).alias("answers"),
+                         F.lit(0).alias("badges"), F.lit(None).cast("int").alias("_user")),
+        answers.select("month", F.lit(0), F.lit(1), F.lit(0), F.lit(None).cast("int")),
+        badges.select("month", F.lit(0), F.lit(0), F.lit(1), F.lit(None).cast("int")),
+        users.select("month", F.lit(0), F.lit(0), F.lit(0), F.col("id")),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.union(p)
+    return (rows.where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.sum("questions").cast("long").alias("questions"), F.sum("answers").cast("long").alias("answers"),
+        F.sum("badges").cast("long").alias("badges"), F.count_distinct("_user").alias("new_users"))
+        .orderBy("month"))

@@ -289,3 +289,33 @@ UNION ALL
 SELECT 'accepted_answer', count(*)::BIGINT,
        count(*) FILTER (WHERE accepted_answer_id NOT IN (SELECT id FROM a WHERE id IS NOT NULL))::BIGINT
 FROM q WHERE accepted_answer_id IS NOT NULL"""
+
+
+def answer_rate_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: questions and the share with a positive stored answer count."""
+    (q,) = _tables(spark, data_dir, "posts_questions")
+    return reports.answer_rate_by_tag(q)
+
+
+def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: questions, answers, badges and new users."""
+    q, a, b, u = _tables(spark, data_dir, "posts_questions", "posts_answers", "badges", "users")
+    return reports.monthly_activity(q, a, b, u)
+
+
+ANSWER_RATE_BY_TAG_SQL = _C + f"""
+, t AS (SELECT DISTINCT id, answer_count, unnest(string_split(tags, '|')) AS tag FROM q
+        WHERE id IS NOT NULL AND tags IS NOT NULL)
+SELECT tag, count(*)::BIGINT AS questions,
+       {_r("100.0::DOUBLE * count(*) FILTER (WHERE answer_count > 0) / count(*)", 1)} AS percent_answered
+FROM (SELECT id, tag, max(answer_count) AS answer_count FROM t WHERE tag <> '' GROUP BY id, tag)
+GROUP BY tag ORDER BY questions DESC, tag"""
+
+MONTHLY_ACTIVITY_SQL = _C + """
+, m AS (SELECT month, 1 AS qn, 0 AS an, 0 AS bn, NULL::INT AS uid FROM q
+        UNION ALL SELECT month, 0, 1, 0, NULL FROM a
+        UNION ALL SELECT month, 0, 0, 1, NULL FROM b
+        UNION ALL SELECT month, 0, 0, 0, id FROM u)
+SELECT month, sum(qn)::BIGINT AS questions, sum(an)::BIGINT AS answers, sum(bn)::BIGINT AS badges,
+       count(DISTINCT uid)::BIGINT AS new_users
+FROM m WHERE month IS NOT NULL GROUP BY month ORDER BY month"""
