@@ -97,7 +97,9 @@ def _sql_int(col: str, raw_type: str) -> str:
     return f"(CASE WHEN {col} BETWEEN -2147483648 AND 2147483647 THEN {col}::INTEGER END)"
 
 
-def _sql_conformed(table: str, raw_types: dict[str, str]) -> str:
+def sql_conformed_columns(table: str) -> list[tuple[str, str, str]]:
+    """(column, raw DuckDB type, conformed expression) for each schema column."""
+    raw_types = _RAW_TYPES[table]
     out = []
     for f in schemas.schema_for(table).fields:
         c, raw = f'"{f.name}"', raw_types.get(f.name, "VARCHAR")
@@ -112,9 +114,14 @@ def _sql_conformed(table: str, raw_types: dict[str, str]) -> str:
             expr = c if raw == "BOOLEAN" else f"(CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
         else:
             expr = c if raw == "VARCHAR" else f"{c}::VARCHAR"
-        out.append(f"{expr} AS {c}")
-    out.append("try_cast(group_by_date || '-01' AS DATE) AS month")
-    return f"SELECT {', '.join(out)} FROM {table}"
+        out.append((f.name, raw, expr))
+    return out
+
+
+def _sql_conformed(table: str) -> str:
+    cols = [f'{expr} AS "{name}"' for name, _, expr in sql_conformed_columns(table)]
+    cols.append("try_cast(group_by_date || '-01' AS DATE) AS month")
+    return f"SELECT {', '.join(cols)} FROM {table}"
 
 
 _POST_DOUBLES = {"accepted_answer_id", "community_owned_date", "favorite_count", "last_editor_user_id",
@@ -131,5 +138,5 @@ _RAW_TYPES = {
 
 # CTEs q, a, b, u: the four raw views conformed (questions, answers, badges, users).
 CONFORMED_TABLES_SQL = "WITH " + ",\n".join(
-    f"{alias} AS ({_sql_conformed(t, _RAW_TYPES[t])})"
+    f"{alias} AS ({_sql_conformed(t)})"
     for alias, t in (("q", "posts_questions"), ("a", "posts_answers"), ("b", "badges"), ("u", "users")))

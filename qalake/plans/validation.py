@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qalake import schemas
 from qalake.operators import validation
-from qalake.operators.conform import sql_time
+from qalake.operators.conform import sql_conformed_columns, sql_time
 from qalake.session import ensure_utc
 from qalake.sources.raw import read_raw
 
@@ -74,3 +74,16 @@ FROM (SELECT CASE WHEN creation_date IS NULL THEN 'null'
              {sql_time("creation_date")} AS t, group_by_date
       FROM posts_questions)
 GROUP BY form ORDER BY form"""
+
+
+def _failure_sql(table: str) -> str:
+    parts = []
+    for name, raw, expr in sql_conformed_columns(table):
+        present = f'"{name}" IS NOT NULL' + (f' AND NOT isnan("{name}")' if raw == "DOUBLE" else "")
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+                     f'count("{name}")::BIGINT AS raw_non_null, '
+                     f"count(*) FILTER (WHERE {present} AND ({expr}) IS NULL)::BIGINT AS failed FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURES_BY_COLUMN_SQL = "\nUNION ALL\n".join(_failure_sql(t) for t in schemas.TABLES)
