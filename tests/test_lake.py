@@ -94,3 +94,32 @@ def test_file_count_follows_month_size(spark, small):
         key = None if month == lake.NULL_PARTITION else month[:7]
         assert 1 <= len(files) <= -(-sizes[key] // 5)
     assert lake.read_zone_table(spark, zone, "badges").count() == raw.count()
+
+
+def test_reports_agree_over_lake_warehouse_and_tables(spark, small):
+    from qalake.operators import reports
+    from qalake.plans import warehouse as wh
+    from qalake.sources import warehouse
+    from qalake.sources.raw import read_conformed
+    from tests.conftest import rows_of
+    root = run_dir(spark, "test")
+    zone = ingest.build_curated_zone(spark, small, f"{root}/curated", ["posts_questions"])
+    db = warehouse.create_database(spark, f"{root}/warehouse")
+    names = wh.build_warehouse(spark, zone, db, ["posts_questions"])
+    direct = reports.answer_rate_by_year(read_conformed(spark, small, "posts_questions"))
+    from_lake = reports.answer_rate_by_year(lake.read_zone_table(spark, zone, "posts_questions"))
+    from_table = reports.answer_rate_by_year(spark.table(names["posts_questions"]))
+    assert rows_of(direct) == rows_of(from_lake) == rows_of(from_table)
+    assert rows_of(direct.repartition(7)) == rows_of(direct)
+
+
+def test_curating_a_month_without_rows_leaves_it_empty(spark, small):
+    zone = f"{run_dir(spark, 'test')}/curated"
+    raw = read_raw(spark, small, "badges")
+    month = raw.where(F.col("group_by_date").isNotNull()).select("group_by_date").first()[0]
+    ingest.backfill(raw, zone, "badges")
+    total = lake.read_zone_table(spark, zone, "badges").count()
+    in_month = lake.read_month(spark, zone, "badges", month).count()
+    ingest.curate_month(raw.where(F.col("group_by_date") != month), zone, "badges", month)
+    assert lake.read_month(spark, zone, "badges", month).count() == 0
+    assert lake.read_zone_table(spark, zone, "badges").count() == total - in_month
