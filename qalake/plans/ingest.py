@@ -35,12 +35,13 @@ def curate_month(raw: DataFrame, zone_root: str, table: str, month: str,
 
 
 def backfill(raw: DataFrame, zone_root: str, table: str, first: str | None = None,
-             last: str | None = None, files_per_month: int = lake.FILES_PER_MONTH,
+             last: str | None = None, files_per_month: int | None = None,
              rows_per_file: int | None = None) -> None:
     """Load a range of months (all months, the NULL month included, when no range is
     given) in one job. Months in range are replaced; a month in range that now has no
-    rows is left empty; months outside the range are untouched. ``rows_per_file``
-    sizes each month's file count by its rows instead of a fixed count."""
+    rows is left empty; months outside the range are untouched. Files per month follow
+    the month's size unless ``files_per_month`` or ``rows_per_file`` fixes them (see
+    ``lake.write_months``)."""
     spark = raw.sparkSession
     if first is None and last is None:
         lake.write_months(conform(raw, table), zone_root, table, files_per_month, rows_per_file)

@@ -60,26 +60,30 @@ def write_month(df: DataFrame, zone_root: str, table: str, month: str | None,
     return path
 
 
-def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int = FILES_PER_MONTH,
+def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int | None = None,
                  rows_per_file: int | None = None) -> None:
     """Replace every month present in ``df`` in one job (dynamic partition overwrite).
 
-    Rows shuffle on (month, salt), the salt being a hash of the row id modulo the
-    month's file count, so each month is written by that many tasks and gets at most
-    that many files. The count is ``files_per_month``, or, with ``rows_per_file``,
-    sized per month from its row count so that a month holding a large share of the
-    table is spread over proportionally many tasks and files."""
+    By default rows are rebalanced on the month: adaptive execution packs small months
+    into one task and splits a month that holds a large share of the table over many
+    tasks, so file sizes follow the data and no task takes a whole hot month. With
+    ``files_per_month`` rows shuffle on (month, salt), the salt a hash of the row id
+    modulo that count, giving at most that many files per month. With
+    ``rows_per_file`` each month's count is sized from its row count."""
+    writer_input = None
     if rows_per_file:
         # One row per month: bounded by the calendar, so it is broadcast.
         sizes = df.groupBy(F.col(schemas.MONTH).alias("_m")).agg(
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files"))
-        df = df.join(F.broadcast(sizes), df[schemas.MONTH].eqNullSafe(sizes["_m"])).drop("_m")
-        files = F.col("_files")
+        sized = df.join(F.broadcast(sizes), df[schemas.MONTH].eqNullSafe(sizes["_m"])).drop("_m")
+        salt = F.pmod(F.xxhash64(F.col("id")), F.col("_files"))
+        writer_input = sized.repartition(F.col(schemas.MONTH), salt).drop("_files")
+    elif files_per_month:
+        salt = F.pmod(F.xxhash64(F.col("id")), F.lit(files_per_month))
+        writer_input = df.repartition(F.col(schemas.MONTH), salt)
     else:
-        files = F.lit(files_per_month)
-    salt = F.pmod(F.xxhash64(F.col("id")), files)
-    (df.repartition(F.col(schemas.MONTH), salt).drop("_files")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer_input = df.hint("rebalance", schemas.MONTH)
+    (writer_input.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
 
 
