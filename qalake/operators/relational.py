@@ -59,3 +59,34 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str =
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows by ``order``; planned as a single TakeOrderedAndProject."""
     return df.orderBy(*order).limit(k)
+
+
+def _unmatched(side: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+    """Rows of ``side`` whose key matches no key of ``other`` (NULL keys never match).
+    The other side is reduced to its distinct keys first, so a key shared by a huge
+    number of rows is one row before the shuffle."""
+    keys = other.select(F.col(other_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    return side.join(keys, side[key] == keys["_k"], "left_anti")
+
+
+def outer_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+    """A left or full outer equi-join written as an inner join plus the unmatched rows.
+
+    Column names of the two sides must differ. The inner part is the only place where
+    matching rows meet, and adaptive execution can split a hot key there on either
+    side, which it cannot do for the preserved side's partner in an outer join. The
+    unmatched parts are anti joins against distinct keys."""
+    if how not in ("left", "full"):
+        raise ValueError(f"unsupported outer join {how!r}")
+    inner = left.join(right, left[left_key] == right[right_key], "inner")
+    cols = inner.columns
+    left_only = _unmatched(left, left_key, right, right_key)
+    left_only = left_only.select(*[F.col(c) if c in left.columns else
+                                   F.lit(None).cast(right.schema[c].dataType).alias(c) for c in cols])
+    out = inner.unionByName(left_only)
+    if how == "full":
+        right_only = _unmatched(right, right_key, left, left_key)
+        right_only = right_only.select(*[F.col(c) if c in right.columns else
+                                         F.lit(None).cast(left.schema[c].dataType).alias(c) for c in cols])
+        out = out.unionByName(right_only)
+    return out

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qalake import schemas
 from qalake.operators.conform import CONFORMED_TABLES_SQL as _C
 from qalake.operators.conform import conform, conformed_where_equals, with_month_key as add_month_key
+from qalake.operators.relational import outer_join
 from qalake.session import ensure_utc
 from qalake.sources.raw import read_conformed, read_raw
 
@@ -98,21 +99,23 @@ def badges_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_with_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user row paired with its badges, users without badges kept once."""
     ensure_utc(spark)
-    u = read_conformed(spark, data_dir, "users")
-    b = read_conformed(spark, data_dir, "badges")
-    j = u.join(b, u.id == b.user_id, "left")
-    return j.select(u.id.alias("user_id"), u.reputation, u.creation_date, b.id.alias("badge_id"),
-                    b.name, b["class"])
+    u = read_conformed(spark, data_dir, "users").select(
+        F.col("id").alias("user_id"), "reputation", "creation_date")
+    b = read_conformed(spark, data_dir, "badges").select(
+        F.col("id").alias("badge_id"), F.col("user_id").alias("_badge_user"), "name", "class")
+    j = outer_join(u, b, "user_id", "_badge_user", "left")
+    return j.select("user_id", "reputation", "creation_date", "badge_id", "name", "class")
 
 
 def questions_answers_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions paired with answers, unmatched rows of both sides kept."""
     ensure_utc(spark)
-    q = read_conformed(spark, data_dir, "posts_questions")
-    a = read_conformed(spark, data_dir, "posts_answers")
-    j = q.join(a, q.id == a.parent_id, "full")
-    return j.select(q.id.alias("question_id"), q.creation_date.alias("question_date"), q.accepted_answer_id,
-                    a.id.alias("answer_id"), a.parent_id, a.creation_date.alias("answer_date"))
+    q = read_conformed(spark, data_dir, "posts_questions").select(
+        F.col("id").alias("question_id"), F.col("creation_date").alias("question_date"), "accepted_answer_id")
+    a = read_conformed(spark, data_dir, "posts_answers").select(
+        F.col("id").alias("answer_id"), "parent_id", F.col("creation_date").alias("answer_date"))
+    j = outer_join(q, a, "question_id", "parent_id", "full")
+    return j.select("question_id", "question_date", "accepted_answer_id", "answer_id", "parent_id", "answer_date")
 
 
 # ---------------------------------------------------------------------------
