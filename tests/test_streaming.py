@@ -101,3 +101,36 @@ def test_first_gold_stream_late_signup(spark):
     spark.createDataFrame(b2, badges).write.parquet(f"{root}/b/2")
     second = jobs.first_gold_per_user(spark, f"{root}/b/*", f"{root}/u/*", f"{root}/state")
     assert [tuple(r)[:3] + (r.days,) for r in second.collect()] == [(1, 9, "Early", 31)]
+
+
+def _two_arrivals(df, root, name):
+    """Split rows into two arrival folders (the second repeats some first-half rows)."""
+    first = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0)
+    second = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 1).unionByName(first.limit(25))
+    first.write.parquet(f"{root}/{name}/1")
+    return second, f"{root}/{name}"
+
+
+def test_running_aggregates_survive_restart(spark, small):
+    from qalake.operators import reports
+    from qalake.operators.loads import load_status
+    root = run_dir(spark, "test")
+    q = read_raw(spark, small, "posts_questions")
+    b = read_raw(spark, small, "badges")
+    log = read_raw(spark, small, "load_log")
+    rest = {}
+    for name, df in (("q", q), ("b", b), ("l", log)):
+        rest[name], _ = _two_arrivals(df, root, name)
+    jobs.answer_rate_by_year(spark, f"{root}/q/*", f"{root}/sq")
+    jobs.badge_awards_by_month(spark, f"{root}/b/*", f"{root}/sb")
+    jobs.load_monitor(spark, f"{root}/l/*", f"{root}/sl")
+    for name in ("q", "b", "l"):
+        rest[name].write.parquet(f"{root}/{name}/2")
+    rate = jobs.answer_rate_by_year(spark, f"{root}/q/*", f"{root}/sq")
+    awards = jobs.badge_awards_by_month(spark, f"{root}/b/*", f"{root}/sb")
+    status = jobs.load_monitor(spark, f"{root}/l/*", f"{root}/sl")
+    all_q = spark.read.parquet(f"{root}/q/*")
+    assert rows_of(rate) == rows_of(reports.answer_rate_by_year(conform(all_q, "posts_questions")))
+    cb = conform(b, "badges")
+    assert rows_of(awards) == rows_of(cb.groupBy("month", "class").agg(F.count_distinct("id").alias("awards")))
+    assert rows_of(status) == rows_of(load_status(log))
