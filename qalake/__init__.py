@@ -3,7 +3,7 @@
 The package turns raw exports of four tables (questions, answers, users and
 badges) into typed, month-partitioned Parquet, exposes them as catalog tables and
 computes the community reports over them. Every job is a DataFrame plan that Spark
-plans and distributes; nothing passes table data through the driver.
+plans and distributes; nothing passes table data through the Spark driver.
 
 Modules:
   schemas      fixed conformed schemas and per-table metadata

@@ -1,7 +1,7 @@
 """Data-quality checks over raw and conformed tables.
 
 Each check is one aggregate per table (a single scan), unioned across tables; none
-collects rows to the driver.
+collects rows to the Spark driver.
 """
 
 from __future__ import annotations
