@@ -58,3 +58,10 @@ def test_extra_columns_kept_after_schema(spark):
                                 "id long, name string, date string, user_id long, class long, tag_based boolean, "
                                 "group_by_date string, extra string")
     assert conform(raw, "badges").columns[-2:] == ["month", "extra"]
+
+
+def test_conform_table_job_rejects_unknown_names(spark, small):
+    from qalake.plans import tables
+    with pytest.raises(ValueError):
+        tables.conform_table(spark, small, "Badges")
+    assert tables.conform_table(spark, small, "users").columns[-1] == "month"
