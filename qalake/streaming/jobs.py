@@ -15,7 +15,7 @@ from qalake.operators.conform import conform
 from qalake.operators.relational import earliest_first_key, interval
 from qalake.session import ensure_utc, run_dir
 from qalake.sources import exports
-from qalake.sources.raw import raw_path
+from qalake.sources.raw import stream_location
 from qalake.streaming.core import read_stream, run_append, run_batches, run_complete, use_rocksdb_state
 
 WATERMARK = "1 hour"  # allowed disorder of event times within an ordered stream
@@ -190,63 +190,68 @@ def ingest_exports(spark: SparkSession, source_dir: str, state_dir: str, glob: s
 
 
 # ---------------------------------------------------------------- jobs over the raw tables
-# Each raw table file is the stream's source (a folder plus a file-name filter); a
-# real deployment points the same functions at the folder where files land.
+# Each raw table is the stream's source: its folder, or its parent folder with a
+# file-name filter when the table is a single file.
 
 def _state(spark: SparkSession, name: str) -> str:
     ensure_utc(spark)
     return run_dir(spark, name)
 
 
-def _glob(table: str) -> str:
-    return raw_path("", table).lstrip("/")
-
-
 def stream_answer_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly answer-rate report kept current over the question stream."""
-    return answer_rate_by_year(spark, data_dir, _state(spark, "s-rate"), _glob("posts_questions"))
+    src, glob = stream_location(spark, data_dir, "posts_questions")
+    return answer_rate_by_year(spark, src, _state(spark, "s-rate"), glob)
 
 
 def stream_badge_awards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct awards per month and class over the badge stream."""
-    return badge_awards_by_month(spark, data_dir, _state(spark, "s-awards"), _glob("badges"))
+    src, glob = stream_location(spark, data_dir, "badges")
+    return badge_awards_by_month(spark, src, _state(spark, "s-awards"), glob)
 
 
 def stream_dedupe_badges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each badge id passed once."""
-    return dedupe_badges(spark, data_dir, _state(spark, "s-dedupe"), _glob("badges"))
+    src, glob = stream_location(spark, data_dir, "badges")
+    return dedupe_badges(spark, src, _state(spark, "s-dedupe"), glob)
 
 
 def stream_curate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Badges conformed into month partitions as they arrive."""
-    return curate_months(spark, data_dir, _state(spark, "s-curate"), "badges", _glob("badges"))
+    src, glob = stream_location(spark, data_dir, "badges")
+    return curate_months(spark, src, _state(spark, "s-curate"), "badges", glob)
 
 
 def stream_active_users_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct posting users per month over the question and answer streams."""
-    return active_users_by_month(spark, data_dir, data_dir, _state(spark, "s-active"),
-                                 _glob("posts_questions"), _glob("posts_answers"))
+    (q, qg), (a, ag) = stream_location(spark, data_dir, "posts_questions"), stream_location(
+        spark, data_dir, "posts_answers")
+    return active_users_by_month(spark, q, a, _state(spark, "s-active"), qg, ag)
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load status per table-month over the task-log stream."""
-    return load_monitor(spark, data_dir, _state(spark, "s-loads"), _glob("load_log"))
+    src, glob = stream_location(spark, data_dir, "load_log")
+    return load_monitor(spark, src, _state(spark, "s-loads"), glob)
 
 
 def stream_first_gold_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first gold badge over badge and user streams."""
-    return first_gold_per_user(spark, data_dir, data_dir, _state(spark, "s-gold"), _glob("badges"), _glob("users"))
+    (b, bg), (u, ug) = stream_location(spark, data_dir, "badges"), stream_location(spark, data_dir, "users")
+    return first_gold_per_user(spark, b, u, _state(spark, "s-gold"), bg, ug)
 
 
 def stream_fast_answers_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast-answer weekday report over question and answer streams."""
-    return fast_answers_by_weekday(spark, data_dir, data_dir, _state(spark, "s-fast"),
-                                   _glob("posts_questions"), _glob("posts_answers"))
+    (q, qg), (a, ag) = stream_location(spark, data_dir, "posts_questions"), stream_location(
+        spark, data_dir, "posts_answers")
+    return fast_answers_by_weekday(spark, q, a, _state(spark, "s-fast"), qg, ag)
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered export files ingested into monthly CSV as they arrive."""
-    return ingest_exports(spark, data_dir, _state(spark, "s-exports"), _glob("export_shards"))
+    src, glob = stream_location(spark, data_dir, "export_shards")
+    return ingest_exports(spark, src, _state(spark, "s-exports"), glob)
 
 
 # ---------------------------------------------------------------------------

@@ -134,3 +134,11 @@ def test_running_aggregates_survive_restart(spark, small):
     cb = conform(b, "badges")
     assert rows_of(awards) == rows_of(cb.groupBy("month", "class").agg(F.count_distinct("id").alias("awards")))
     assert rows_of(status) == rows_of(load_status(log))
+
+
+def test_tables_stored_as_folders_stream_too(spark, small):
+    root = run_dir(spark, "test")
+    badges = read_raw(spark, small, "badges")
+    badges.repartition(3).write.parquet(f"{root}/tables/badges.parquet")
+    got = jobs.stream_dedupe_badges(spark, f"{root}/tables")
+    assert rows_of(got) == rows_of(conform(badges, "badges").dropDuplicates(["id"]))
