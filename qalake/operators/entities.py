@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.functions import elapsed_days
-from qalake.session import shared_dir
+from qalake.operators.relational import number_rows
 
 
 def latest_user_snapshot(users: DataFrame) -> DataFrame:
@@ -24,30 +24,12 @@ def latest_user_snapshot(users: DataFrame) -> DataFrame:
 def badge_order_per_user(badges: DataFrame) -> DataFrame:
     """Number each user's badges 1, 2, ... by date (NULL first), ties by smaller id.
 
-    Repeated rows count once. The numbering is a range-partitioned global sort by
-    (user_id, date, id) followed by per-partition running counts, so a user holding a
-    large share of all badges is spread over many tasks instead of one: each task
-    numbers its slice locally, and a small table of per-(partition, user) counts
-    supplies each slice's offset.
-    """
+    Repeated rows count once. Uses the distributed numbering of ``number_rows``, so a
+    user holding a large share of all badges is spread over many tasks."""
     b = (badges.where(F.col("user_id").isNotNull())
          .select("user_id", "id", "name", "date").dropDuplicates(["id"]))
-    order = [F.col("user_id"), F.col("date").asc_nulls_first(), F.col("id")]
-    n = int(badges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (b.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
-    # Both branches below must see the same slices; materialise them once in the
-    # shared checkpoint folder so a recomputation cannot re-sample the range bounds.
-    shared_dir(badges.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
-    slices = ranged.groupBy("_pid", "user_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.partitionBy("user_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ranged.join(slices.select("_pid", "user_id", "_first", "_offset"), ["_pid", "user_id"])
-    seq = (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("int")
-    return numbered.select("user_id", "id", "name", "date", seq.alias("seq"))
+    numbered = number_rows(b, "user_id", [F.col("date").asc_nulls_first(), F.col("id")])
+    return numbered.select("user_id", "id", "name", "date", "seq")
 
 
 def top_badge_names(badges: DataFrame, k: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qalake.session import shared_dir
+
 
 def earliest_first_key(ts: Column, *tiebreak: Column) -> Column:
     """A struct that sorts NULL times first, then by time, then by the tie-breaks."""
@@ -51,9 +53,29 @@ def join_within(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     return left.join(right, cond, how)
 
 
-def number_rows(df: DataFrame, keys: list[str], order: list[Column], name: str = "seq") -> DataFrame:
-    """Number rows 1, 2, ... within each key by ``order``."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+def number_rows(df: DataFrame, key: str, order: list[Column], name: str = "seq") -> DataFrame:
+    """Number rows 1, 2, ... within each key by ``order`` (which must make rows unique).
+
+    A global range-partitioned sort by (key, order) gives each task a slice of keys;
+    each row's position in its slice comes from the sorted order, and a small table of
+    per-(slice, key) counts gives each slice's offset within its key. A key holding a
+    large share of all rows is therefore spread over many tasks, never gathered into
+    one as a window partitioned by the key would. The sorted slices are checkpointed
+    to the shared folder once, so both uses see the same range boundaries."""
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key), *order]
+    ranked = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id()))
+    shared_dir(spark)
+    ranked = ranked.checkpoint(eager=True)
+    slices = ranked.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = ranked.join(slices.select("_pid", key, "_first", "_offset"), ["_pid", key])
+    seq = (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    return numbered.withColumn(name, seq).drop("_pid", "_row", "_first", "_offset")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
