@@ -23,6 +23,7 @@ WATERMARK = "1 hour"  # allowed disorder of event times within an ordered stream
 
 def _source(spark: SparkSession, source_dir: str, table: str, glob: str | None,
             files_per_batch: int | None) -> DataFrame:
+    ensure_utc(spark)
     schema = spark.read.option("pathGlobFilter", glob or "*").parquet(source_dir).schema
     return read_stream(spark, source_dir, schema, glob, files_per_batch)
 
