@@ -123,3 +123,21 @@ def test_curating_a_month_without_rows_leaves_it_empty(spark, small):
     ingest.curate_month(raw.where(F.col("group_by_date") != month), zone, "badges", month)
     assert lake.read_month(spark, zone, "badges", month).count() == 0
     assert lake.read_zone_table(spark, zone, "badges").count() == total - in_month
+
+
+def test_file_pick_matches_exact_folder_names(spark, small):
+    root = run_dir(spark, "test")
+    zone = f"{root}/curated"
+    raw = read_raw(spark, small, "posts_questions")
+    ingest.backfill(raw, zone, "posts_questions")
+    # A look-alike folder whose name contains the table name must not be picked.
+    lake.write_months(conform(raw, "posts_questions"), zone, "posts_questions_archive")
+    files = lake.list_files(spark, root)
+    picked = ingest.manifest(ingest.pick_files(files, "curated", "posts_questions"))
+    on_disk = _snapshot(zone, "posts_questions")
+    assert picked.agg(F.sum("files")).first()[0] == sum(len(v) for v in on_disk.values())
+    assert {r.table_name for r in picked.collect()} == {"posts_questions"}
+    coverage = {r.table_name: r.months for r in ingest.coverage(files).collect()}
+    dated = [d for d in on_disk if lake.NULL_PARTITION not in d]
+    assert coverage["posts_questions"] == len(dated)
+    assert coverage[None] == 2 * len(dated)
