@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from qalake import schemas
 from qalake.operators import reports
 
+
 AS_OF = "2022-01-01 00:00:00"
 
 
