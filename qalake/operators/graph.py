@@ -1,10 +1,10 @@
 """Graph operators over the who-answers-whom graph, as iterative DataFrame jobs.
 
-Edges are hash-partitioned on their source once and materialised; every iteration
-joins the current vertex values against them and aggregates on the target, so each
-round is one shuffle of the (small) per-edge messages. Lineage is cut every
-round with a reliable checkpoint in the shared folder, so a lost executor recomputes
-at most one round and the query plan does not grow with the rounds.
+Edges are stored once as a table bucketed on the column that the rounds join on, so a round
+shuffles the values of the vertices and the messages, never the edges. Each round's values
+are written to the shared folder and replace those of the round before: a lost executor
+repeats at most one round, the query plan does not grow, and no old round stays on disk.
+Both algorithms run until their values settle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qalake.session import shared_dir
+from qalake.session import RunFolder
 
 
 def answer_edges(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -25,83 +25,75 @@ def answer_edges(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return q.join(a, "_qid").where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
 
-def _materialise(df: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Checkpoint each round to the shared folder: the next round's plan starts from
-    the written files, so neither the plan nor the lineage grows with the rounds."""
-    shared_dir(df.sparkSession)
-    out = df.checkpoint(eager=True)
-    if previous is not None:
-        previous.unpersist()
-    return out
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over directed, unweighted edges; nodes are the edges' endpoints.
 
     r(v) = (1-d)/N + d * (sum over u->v of r(u)/out(u) + dangling mass / N), ranks sum
-    to 1. Iterates until no rank changes by more than ``tol``. Columns: node, rank.
-    Each round runs one job; its result also yields the next round's dangling mass
-    and the largest change, read back as two numbers."""
+    to 1. Rounds go on until no rank changes by more than ``tol``; the largest change shrinks
+    by the damping factor each round, so they end. Columns: node, rank. Each round's result
+    also yields the next round's dangling mass and the largest change, read as two numbers."""
+    if not 0 <= damping < 1 or tol <= 0:
+        raise ValueError("damping must be in [0, 1) and tol above 0, or the ranks never settle")
     spark = edges.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = RunFolder(spark, "pagerank")
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    links = (edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w"))
-             .repartition(n_parts, "src"))
-    shared_dir(spark)
-    links = links.checkpoint(eager=True)
+    links = store.keep_bucketed(
+        edges.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("_w")), "src")
     nodes = (edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
              .distinct().join(out_deg.withColumnRenamed("src", "node"), "node", "left")
-             .select("node", (F.col("_out").isNull()).alias("_dangling")).repartition(n_parts, "node"))
-    nodes = nodes.checkpoint(eager=True)
+             .select("node", F.col("_out").isNull().alias("_dangling")))
+    nodes = store.keep(nodes, "nodes")
     n = nodes.count()
-    if n == 0:
-        return spark.createDataFrame([], "node int, rank double")
-    ranks = _materialise(nodes.select("node", "_dangling", F.lit(1.0 / n).alias("rank")), None)
+    ranks = store.keep(nodes.select("node", "_dangling", F.lit(1.0 / max(n, 1)).alias("rank")), "ranks")
+    store.drop("nodes")
     dangling = ranks.where("_dangling").agg(F.sum("rank")).collect()[0][0] or 0.0
-    for step in range(1, max_iter + 1):
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(contrib, ranks.node == contrib.dst, "left")
-               .select("node", "_dangling", F.col("rank").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
-        new = _materialise(new, ranks)
+    delta = float("inf") if n else 0.0
+    # Rounding can keep the last digits moving; a change that no longer shrinks is settled.
+    while delta > max(tol, 1e-15):
+        new = store.keep(_rank_round(links, ranks, (1.0 - damping) / n + damping * dangling / n, damping), "ranks")
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
                         F.sum(F.when(F.col("_dangling"), F.col("rank"))).alias("dangling")).collect()[0]
-        ranks, dangling = new.drop("_old"), stats["dangling"] or 0.0
-        if stats["delta"] <= tol:
-            break
+        ranks, dangling, delta = new.drop("_old"), stats["dangling"] or 0.0, stats["delta"]
+    store.drop()
     return ranks.select("node", "rank")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _rank_round(links: DataFrame, ranks: DataFrame, base: float, damping: float) -> DataFrame:
+    contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+               .groupBy("dst").agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
+    return (ranks.join(contrib, ranks.node == contrib.dst, "left")
+            .select("node", "_dangling", F.col("rank").alias("_old"),
+                    (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph, labelled by their smallest node.
 
     Min-label propagation with pointer jumping: each round takes the smallest label
     among a node and its neighbours, then jumps to that label's own label, so labels
-    halve the distance to the minimum instead of moving one hop. Stops when no label
-    changes. Columns: node, component."""
-    spark = edges.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-           .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct()
-           .repartition(n_parts, "a"))
-    shared_dir(spark)
-    und = und.checkpoint(eager=True)
-    labels = _materialise(und.select(F.col("a").alias("node")).distinct()
-                          .select("node", F.col("node").alias("label")), None)
-    for step in range(1, max_iter + 1):
-        via = (und.join(labels.select(F.col("node").alias("b"), "label"), "b")
-               .groupBy("a").agg(F.min("label").alias("_m")))
-        best = (labels.join(via, labels.node == via.a, "left")
-                .select("node", F.least("label", F.coalesce("_m", "label")).alias("label"),
-                        F.col("label").alias("_old")))
-        jumped = (best.alias("x").join(best.select(F.col("node").alias("_n"), F.col("label").alias("_l")).alias("y"),
-                                       F.col("x.label") == F.col("y._n"), "left")
-                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
-        jumped = _materialise(jumped, labels)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
+    halve the distance to the minimum instead of moving one hop. Rounds go on until no
+    label changes; labels only fall, so they end. Columns: node, component."""
+    store = RunFolder(edges.sparkSession, "components")
+    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+            .union(edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct())
+    links = store.keep_bucketed(both, "b")
+    labels = store.keep(links.groupBy("b").agg(F.least("b", F.min("a")).alias("label"))
+                        .select(F.col("b").alias("node"), "label"), "labels")
+    while True:
+        new = store.keep(_label_round(links, labels), "labels")
+        labels = new.drop("_old")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
             break
+    store.drop()
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _label_round(links: DataFrame, labels: DataFrame) -> DataFrame:
+    via = (links.join(labels.select(F.col("node").alias("b"), "label"), "b")
+           .groupBy("a").agg(F.min("label").alias("_m")))
+    best = (labels.join(via, labels.node == via.a, "left")
+            .select("node", F.least("label", F.coalesce("_m", "label")).alias("label"),
+                    F.col("label").alias("_old")))
+    known = labels.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
+    return (best.join(known, best.label == known["_n"], "left")
+            .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"), "_old"))
