@@ -8,8 +8,9 @@ job works on whole tables and whole texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from qalake.llm import decontaminate, extraction, fingerprints, language, likelihood, mixing, toxicity, warc
+from qalake.llm import decontaminate, extraction, fingerprints, language, likelihood, mixing, neardup, passages, toxicity, warc
 from qalake.session import run_dir
 
 
@@ -27,6 +28,17 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.main_text(_read(spark, data_dir, "pages"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return neardup.near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too."""
+    found = passages.repeated_passages(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.document_toxicity(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
