@@ -14,7 +14,8 @@ have a Jaccard similarity of at least ``threshold``.
    those close enough to it to matter form the leader's group. A document very close to a
    leader is settled: by the triangle inequality of the Jaccard distance, every document it
    could link to is in the same group. The others go through another round, with more
-   leaders per list, until none is left that shares a list with another.
+   leaders per list. Those still open after that share a passage rather than being copies of
+   each other; their sketches are compared within each list, and similar pairs are groups.
 4. Groups are compared on full sets. A task returns only links that join two parts, at most
    one per document. Large groups are split into blocks, and each pair of blocks is a task.
 5. Connected components of the links give the classes.
@@ -22,9 +23,12 @@ have a Jaccard similarity of at least ``threshold``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qalake.llm.tokens import mix, shingle_hashes, text_words
@@ -34,10 +38,13 @@ from qalake.session import RunFolder
 #: Hashes kept per document, those used for lists, and the hashes in a run.
 K, LISTED, RUN = 64, 40, 3
 #: Estimated similarity that settles a document, and that puts it in a leader's group. The
-#: gap covers twice the distance of a link and the error of the estimates.
-SETTLED, NEAR = 0.8, 0.4
-#: Shingles that one block of a large group may hold.
-BLOCK_SHINGLES = 2_000_000
+#: gap covers the distance of a link and twice the standard error of both estimates.
+SETTLED, NEAR = 0.65, 0.3
+#: Rounds with leaders, and the sketch overlap of pairs sought after them. At a similarity of
+#: 0.85 the overlap is about 0.73.
+ROUNDS, OVERLAP = 2, 0.5
+#: Hashes that one block of a large group or list may hold.
+BLOCK_HASHES = 2_000_000
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -92,8 +99,8 @@ def _leader_groups(store: RunFolder, sets: DataFrame, lists: DataFrame) -> list[
         # A list matters while two of its documents are unsettled.
         live = open_.groupBy("key").agg(F.count_if("open").alias("_open")).where("_open > 1")
         open_ = store.keep(open_.join(live.select(F.col("key").alias("_key")), F.col("key") == F.col("_key")).drop("_key"), "lists")
-        if open_.isEmpty():
-            return groups
+        if turn == ROUNDS or open_.isEmpty():
+            return [*groups, _similar_in_lists(open_.where("open"), sketch)]
         order = F.xxhash64(F.lit(turn), "doc")
         heads = _first_of_lists(open_.where("open").select("key", "doc", order.alias("_order")), leaders_per_list)
         pairs = (open_.select("key", "doc").join(heads, "key").where("doc != leader").select("leader", "doc").distinct())
@@ -121,63 +128,90 @@ def _first_of_lists(rows: DataFrame, n: int) -> DataFrame:
     return rows.withColumn("_at", place).where(F.col("_at") <= n).select("key", F.col("doc").alias("leader"))
 
 
-def group_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
-    """Links that connect whatever links at all connect, at most one per set."""
+def _overlaps(sets: list[np.ndarray]):
+    """For each set but the last: its number, the sizes of its overlaps with all later sets,
+    and the sizes of their unions."""
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate(([0], np.cumsum(sizes)))
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    part, links = np.arange(len(sets)), []
     mark = np.zeros(len(ids) + 1, np.int64)
     for i in range(len(sets) - 1):
         mine = ids[starts[i]:starts[i + 1]]
         mark[mine] = 1
         both = np.add.reduceat(mark[ids[starts[i + 1]:]], starts[i + 1:-1] - starts[i + 1])
         mark[mine] = 0
+        yield i, both, sizes[i] + sizes[i + 1:] - both
+
+
+def group_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Links that connect whatever links at all connect, at most one per set."""
+    part, links = np.arange(len(sets)), []
+    for i, both, union in _overlaps(sets):
         # Compared in whole hundredths, so that a similarity of exactly the threshold counts.
-        hits = i + 1 + np.flatnonzero(100 * both >= round(100 * threshold) * (sizes[i] + sizes[i + 1:] - both))
-        for j in hits:
-            if part[j] != part[i]:
-                links.append((i, int(j)))
-                part[part == part[j]] = part[i]
+        hits = i + 1 + np.flatnonzero(100 * both >= round(100 * threshold) * union)
+        for joined, at in zip(*np.unique(part[hits], return_index=True), strict=True):
+            if joined != part[i]:
+                links.append((i, int(hits[at])))
+                part[part == joined] = part[i]
         if (part == part[0]).all():
             break
     return links
 
 
-def _verified_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Links ``src``, ``dst`` within the groups, confirmed on the full sets."""
-    members = groups.union(groups.select("leader", F.col("leader").alias("doc"))).distinct()
-    sized = members.join(sets.select(F.col("doc").alias("_doc"), "n_shingles"), F.col("doc") == F.col("_doc")).drop("_doc")
-    blocks = sized.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("_n"))
+def _similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    return [(i, int(j)) for i, both, union in _overlaps(sets) for j in i + 1 + np.flatnonzero(both >= OVERLAP * union)]
+
+
+def _deal(members: DataFrame, size: Column) -> DataFrame:
+    """Split the groups of ``members`` (``group``, ``doc``) into pairs of blocks ``i``, ``j``.
+
+    ``size`` is what a member adds to its block. A group that fits one block stays whole."""
+    blocks = members.groupBy(F.col("group").alias("_group")).agg(F.ceil(F.sum(size) / BLOCK_HASHES).cast("int").alias("_n"))
     own, other = F.pmod(F.xxhash64("doc"), F.col("_n")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    dealt = (sized.join(blocks.withColumnRenamed("leader", "_leader"), F.col("leader") == F.col("_leader"))
-             .select("leader", "doc", own.alias("_own"), other.alias("_other"))
-             .select("leader", "doc", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text")
-    rows = dealt.join(texts, F.col("doc") == F.col("_id")).select("leader", "i", "j", "doc", "text")
+    return (members.join(blocks, F.col("group") == F.col("_group"))
+            .select("group", "doc", own.alias("_own"), other.alias("_other"))
+            .select("group", "doc", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j")))
 
-    def compare(batches):
-        key, docs, sets_ = None, [], []
 
-        def links():
-            found = group_links(sets_, threshold) if len(sets_) > 1 else []
-            return [(docs[a], docs[b]) for a, b in found]
+def _compare_blocks(rows: DataFrame, read: Callable, compare: Callable) -> DataFrame:
+    """Pairs ``src``, ``dst`` that ``compare`` finds among the sets of each dealt block pair.
 
+    ``read`` turns a batch into one set of hashes per row."""
+    def run(batches):
+        key, docs, sets = None, [], []
         for batch in batches:
             out = []
-            keys = zip(*(batch.column(c).to_pylist() for c in ("leader", "i", "j")), strict=True)
-            for here, doc, words in zip(keys, batch.column("doc").to_pylist(), text_words(batch.column("text")), strict=True):
+            keys = zip(*(batch.column(c).to_pylist() for c in ("group", "i", "j")), strict=True)
+            for here, doc, hashes in zip(keys, batch.column("doc").to_pylist(), read(batch), strict=True):
                 if here != key:
-                    out += links()
-                    key, docs, sets_ = here, [], []
+                    out += [(docs[a], docs[b]) for a, b in (compare(sets) if len(sets) > 1 else ())]
+                    key, docs, sets = here, [], []
                 docs.append(doc)
-                sets_.append(np.unique(shingle_hashes(words, 5)))
+                sets.append(hashes)
             yield _pairs(out)
-        yield _pairs(links())
+        yield _pairs([(docs[a], docs[b]) for a, b in (compare(sets) if len(sets) > 1 else ())])
+
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(n, "group", "i", "j").sortWithinPartitions("group", "i", "j", "doc")
+            .mapInArrow(run, "src long, dst long"))
+
 
-    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (rows.repartition(n, "leader", "i", "j").sortWithinPartitions("leader", "i", "j", "doc")
-            .mapInArrow(compare, "src long, dst long"))
+def _similar_in_lists(lists: DataFrame, sketch: DataFrame) -> DataFrame:
+    rows = _deal(lists.select(F.col("key").alias("group"), "doc"), F.lit(K)).join(sketch, F.col("doc") == F.col("_doc"))
+    found = _compare_blocks(rows.select("group", "i", "j", "doc", "sketch"),
+                            lambda batch: [np.frombuffer(x, np.uint64) for x in batch.column("sketch").to_pylist()], _similar_pairs)
+    return found.select(F.col("src").alias("leader"), F.col("dst").alias("doc")).distinct()
+
+
+def _verified_links(documents: DataFrame, sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Links ``src``, ``dst`` within the groups, confirmed on the full sets."""
+    members = groups.union(groups.select("leader", F.col("leader").alias("doc"))).distinct()
+    sized = members.join(sets.select(F.col("doc").alias("_doc"), "n_shingles"), F.col("doc") == F.col("_doc"))
+    dealt = _deal(sized.select(F.col("leader").alias("group"), "doc", "n_shingles"), F.col("n_shingles"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("_id"), "text")
+    rows = dealt.join(texts, F.col("doc") == F.col("_id")).select("group", "i", "j", "doc", "text")
+    return _compare_blocks(rows, lambda batch: (np.unique(shingle_hashes(words, 5)) for words in text_words(batch.column("text"))),
+                           lambda sets: group_links(sets, threshold))
 
 
 def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -203,19 +237,14 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
     firsts = classes.select("doc")
     sets = store.keep(every.join(firsts, F.col("doc_id") == F.col("doc")).select("doc", "n_shingles", "sketch")
                       .dropDuplicates(["doc"]), "sets")
-    groups = _leader_groups(store, sets, _lists(sets))
-    component = F.col("doc_id").cast("long")
-    if groups:
-        pairs = groups[0]
-        for more in groups[1:]:
-            pairs = pairs.union(more)
-        links = store.keep(_verified_links(documents, sets, pairs, threshold), "links")
-        parts = connected_components(links).select(F.col("node").alias("_node"), "component")
-        classes = (classes.join(parts, F.col("doc") == F.col("_node"), "left")
-                   .select("set_key", "n_shingles", F.coalesce("component", "doc").alias("doc")))
+    groups = store.keep(reduce(DataFrame.union, _leader_groups(store, sets, _lists(sets))), "groups")
+    links = store.keep(_verified_links(documents, sets, groups, threshold), "links")
+    parts = connected_components(links).select(F.col("node").alias("_node"), "component")
+    classes = (classes.join(parts, F.col("doc") == F.col("_node"), "left")
+               .select("set_key", "n_shingles", F.coalesce("component", "doc").alias("doc")))
     copies = classes.select(F.col("set_key").alias("_key"), F.col("n_shingles").alias("_n"), F.col("doc").alias("_first"))
     out = every.select("doc_id", "n_shingles", "set_key").join(
         copies, (F.col("set_key") == F.col("_key")) & (F.col("n_shingles") == F.col("_n")), "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_first", component))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_first", F.col("doc_id").cast("long")))
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
