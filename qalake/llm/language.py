@@ -35,7 +35,8 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
     of 50 drawn, whose two closest words differ most."""
     if n <= 7:
         splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=max(n - 1, 0))]
-        return np.array([s for s in splits if -1 in s], float).reshape(-1, n).T
+        splits = [s for s in splits if -1 in s]
+        return np.array(splits, float).T if splits else np.zeros((n, 0))
     rng = np.random.default_rng(seed)
     length = int(np.ceil(12 * np.log2(n)))
     drawn = [rng.choice([-1.0, 1.0], (n, length)) for _ in range(50)]
@@ -103,7 +104,9 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, per_language: int = 400) -> LanguageModel:
     """Fit on about ``per_language`` documents of each non-null ``lang``; documents of the
     held-out fold are never used. Only trigram profiles reach the Spark driver."""
-    rows = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    known = documents.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    chosen = F.broadcast(balanced_sample(known, "lang", per_language))
+    texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("lang", "text")
 
     def profiles(batches):
         for batch in batches:
@@ -113,12 +116,16 @@ def fit_languages(documents: DataFrame, per_language: int = 400) -> LanguageMode
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.string()),
                                               pa.array([p for _, p in found], pa.binary())], ["lang", "profile"])
 
-    sample = (balanced_sample(rows, "lang", per_language).select("lang", "text")
-              .mapInArrow(profiles, "lang string, profile binary").toArrow().sort_by([("lang", "ascending"), ("profile", "ascending")]))
+    sample = (texts.mapInArrow(profiles, "lang string, profile binary").toArrow()
+              .sort_by([("lang", "ascending"), ("profile", "ascending")]))
     packed = b"".join(sample.column("profile").to_pylist())
     return LanguageModel.fit(np.frombuffer(packed, np.float32).reshape(-1, 1 << BITS), sample.column("lang").to_pylist())
 
 
+def _predict(model: LanguageModel, column: pa.Array) -> list[tuple[str, float, bool]]:
+    return [(UNKNOWN, 0.0, False) if p is None or not model.languages else model.decode(p) for p in gram_profiles(column)]
+
+
 def identify(documents: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     """The language of every whole text: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and
     ``ambiguous``. Null texts and texts without a letter give ``und`` with score 0, as does
@@ -127,14 +134,25 @@ def identify(documents: DataFrame, model: LanguageModel | None = None) -> DataFr
     model = model or fit_languages(documents)
 
     def score(column):
-        found = [(UNKNOWN, 0.0, False) if p is None or not model.languages else model.decode(p)
-                 for p in gram_profiles(column)]
+        found = _predict(model, column)
         langs, scores, ties = zip(*found, strict=True) if found else ((), (), ())
         return pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(ties, pa.bool_())
 
     return score_texts(documents, score, "lang_pred string, score double, ambiguous boolean")
 
 
+def keep_known(documents: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose language can be told. If no language could be
+    learned, because none is labelled, all rows stay."""
+    model = fit_languages(documents)
+
+    @F.arrow_udf("boolean")
+    def known(text: pa.Array) -> pa.Array:
+        return pa.array([lang != UNKNOWN for lang, _, _ in _predict(model, text)], pa.bool_())
+
+    return documents.where(known("text")) if model.languages else documents
+
+
 def document_languages(documents: DataFrame) -> DataFrame:
     """Predicted language of all documents, with the fold that the model never saw."""
     return identify(documents).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")

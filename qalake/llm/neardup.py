@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from qalake.llm.tokens import mix, shingle_hashes, text_words
 from qalake.operators.graph import connected_components
@@ -77,7 +78,7 @@ def _lists(sets: DataFrame) -> DataFrame:
     return sets.select("doc", "sketch").mapInArrow(runs, "key long, doc long")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _likeness(a, b):
     """Estimated Jaccard similarity of two sketches, from the smallest hashes of their union."""
     out = np.zeros(len(a))

@@ -100,7 +100,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total, size)
 
 
-def text_blocks(column: pa.Array, block_bytes: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, block_bytes: int = 1 << 19) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into runs of whole texts of about ``block_bytes`` bytes.
 
     Yields the number of the first text, the bytes, and the offsets of the texts in them.

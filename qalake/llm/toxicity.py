@@ -116,10 +116,10 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 1000) -> ToxicityModel:
     """Fit on about ``per_class`` labelled documents of each class, none of them from the
     held-out fold. Null labels are ignored."""
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).where(
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    chosen = balanced_sample(known.withColumnRenamed("_id", "doc_id"), "toxic", per_class)
-    rows = (documents.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(chosen), F.col("_id") == F.col("doc_id"))
+    chosen = F.broadcast(balanced_sample(known, "toxic", per_class))
+    rows = (documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"))
             .select("doc_id", "text", "toxic").toArrow().sort_by("doc_id"))
     return ToxicityModel.fit([x or "" for x in rows.column("text").to_pylist()], rows.column("toxic").to_numpy().astype(float))
 

@@ -15,16 +15,13 @@ def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
 
 
 def balanced_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label (all, where there are fewer), the same ones
-    in every run. ``rows`` has ``doc_id``, which decides, and no null labels."""
-    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(label, "_label")
-    draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return rows.join(counts, F.col(label) == F.col("_label")).where(draw * F.col("_n") < per_label).drop("_label", "_n")
-
-
-def text_column(batch: pa.RecordBatch, name: str = "text") -> pa.Array:
-    """A text column of a batch, nulls as empty texts."""
-    return batch.column(name).cast(pa.large_string()).fill_null("")
+    """About ``per_label`` ids of each label (all, where there are fewer), the same ones in
+    every run. ``rows`` has ``doc_id``, which decides, and no null labels. Returns ``_id`` and
+    the label; join texts to it with a broadcast, which the sample's size bounds."""
+    rows = rows.select(F.col("doc_id").alias("_id"), label)
+    counts = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(counts, F.col(label) == F.col("_label")).where(draw * F.col("_n") < per_label).select("_id", label)
 
 
 def score_texts(rows: DataFrame, score: Callable, schema: str) -> DataFrame:
