@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalake.llm.batches import for_texts
 from qalake.llm.tokens import shingle_hashes, text_words
 
 #: Hashes kept. The standard error of a likeness is at most 0.5 / sqrt(K).
@@ -100,7 +101,7 @@ def with_next_document(documents: DataFrame, slots: int | None = None) -> DataFr
         head = bounds[at] == ids
         return doc_id.__class__([[k, -1 - (k + 1 if k < last else 0)] if h else [k] for k, h in zip(at.tolist(), head, strict=True)])
 
-    rows = (documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    rows = (for_texts(documents).select("doc_id", "text").where(F.col("doc_id").isNotNull())
             .select("doc_id", "text", F.explode(runs("doc_id")).alias("slot")))
     rows = rows.select(F.when(F.col("slot") < 0, -1 - F.col("slot")).otherwise(F.col("slot")).alias("slot"),
                        (F.col("slot") < 0).alias("tail"), "doc_id", "text")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalake.llm.batches import for_texts
 from qalake.llm.chargrams import byte_codes, gram_ids
 from qalake.llm.tokens import text_blocks
 from qalake.llm.training import balanced_sample, held_out, score_texts
@@ -104,7 +105,7 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, per_language: int = 400) -> LanguageModel:
     """Fit on about ``per_language`` documents of each non-null ``lang``; documents of the
     held-out fold are never used. Only trigram profiles reach the Spark driver."""
-    known = documents.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
+    known = for_texts(documents).where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = F.broadcast(balanced_sample(known, "lang", per_language))
     texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("lang", "text")
 

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from qalake.llm.batches import for_texts
 from qalake.llm.tokens import mix, shingle_hashes, text_words
 from qalake.operators.graph import connected_components
 from qalake.session import RunFolder
@@ -45,7 +46,7 @@ SETTLED, NEAR = 0.65, 0.3
 #: 0.85 the overlap is about 0.73.
 ROUNDS, OVERLAP = 2, 0.5
 #: Hashes that one block of a large group or list may hold.
-BLOCK_HASHES = 2_000_000
+BLOCK_HASHES = 500_000
 
 
 def sketches(documents: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def sketches(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                               pa.array(kept, pa.binary())], ["doc_id", "n_shingles", "set_key", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_key binary, sketch binary")
+    return for_texts(documents).select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_key binary, sketch binary")
 
 
 def _lists(sets: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qalake.llm.batches import for_texts
+
 
 def held_out(doc_id: Column, folds: int = 4, fold: int = 2) -> Column:
     """Whether a document belongs to the fold that no model may learn from."""
@@ -36,4 +38,4 @@ def score_texts(rows: DataFrame, score: Callable, schema: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], ["doc_id", *names])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")
+    return for_texts(rows).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {schema}")

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qalake.llm.batches import for_texts
+
 _STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _PIECE = 1 << 16
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -85,7 +87,7 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 50_000
             members = [_member(_record(*row, date)) for row in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
-    (pages.mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
+    (for_texts(pages).mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
      .write.option("lineSep", _EMPTY.decode("latin-1")).option("encoding", "ISO-8859-1")
      .option("maxRecordsPerFile", records_per_file).text(folder))
 
