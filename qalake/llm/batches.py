@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 _ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def for_texts(rows: DataFrame, most: int = 1000) -> DataFrame:
+def for_texts(rows: DataFrame, most: int = 250) -> DataFrame:
     """Let a batch hold at most ``most`` rows. Spark's default of 10,000 suits numbers; as many
     texts would take a large part of an executor's memory. A smaller setting stays."""
     conf = rows.sparkSession.conf
