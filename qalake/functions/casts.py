@@ -11,18 +11,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qalake.functions.time import parse_time
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 
 
 def cast_int(col: Column, source: T.DataType) -> Column:
     """To a 32-bit integer: fractions truncate toward zero; NaN, junk text and
-    values outside the 32-bit range give NULL. Text goes through a wide decimal so
-    that ``'12.0'`` gives 12."""
+    values outside the 32-bit range give NULL. Text loses its plain fraction and goes
+    through a wide decimal, so that ``'12.0'``, ``'12.99999999999'`` and ``'1.2e1'`` give 12."""
     if isinstance(source, T.IntegerType):
         return col
     if isinstance(source, T.StringType):
-        return col.try_cast("decimal(38,9)").try_cast("int")
+        whole = F.regexp_replace(col, r"^(\s*[+-]?[0-9]+)\.[0-9]*\s*$", "$1")
+        return whole.try_cast("decimal(38,27)").try_cast("int")
     if isinstance(source, T.BooleanType):
         return col.cast("int")
     if isinstance(source, _NUMERIC):
@@ -35,7 +38,9 @@ def cast_timestamp(col: Column, source: T.DataType) -> Column:
     zone is read as UTC (the session zone); text that is not a time gives NULL."""
     if isinstance(source, T.TimestampType):
         return col
-    if isinstance(source, (T.StringType, T.TimestampNTZType, T.DateType)):
+    if isinstance(source, T.StringType):
+        return parse_time(col)
+    if isinstance(source, (T.TimestampNTZType, T.DateType)):
         return col.try_cast("timestamp")
     # An all-empty raw column is typed double and holds no time.
     return F.lit(None).cast("timestamp")

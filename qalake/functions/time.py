@@ -15,8 +15,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def parse_time(text: Column) -> Column:
-    """Raw time text to a UTC instant; unparseable text gives NULL."""
-    return text.try_cast("timestamp")
+    """Raw time text to a UTC instant; unparseable text gives NULL. So does a clock time
+    without a date, which a cast alone would place on the current day."""
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]{4}"), text.try_cast("timestamp"))
 
 
 def month_key(ts: Column) -> Column:

@@ -21,8 +21,11 @@ NUMERIC = ["age_years", "title_len", "body_len", "n_tags", "has_code", "asks", "
 
 
 def question_features(questions: DataFrame) -> DataFrame:
-    """One row per distinct question id with the label and raw model inputs."""
-    q = questions.where(F.col("id").isNotNull()).dropDuplicates(["id"])
+    """One row per distinct question id with the label and raw model inputs.
+
+    Rows that repeat an id are copies; they go after the texts have become numbers, so that no
+    text is shuffled."""
+    q = questions.where(F.col("id").isNotNull())
     ts = F.col("creation_date")
     return q.select(
         "id",
@@ -37,7 +40,7 @@ def question_features(questions: DataFrame) -> DataFrame:
         .alias("age_years"),
         F.coalesce(F.hour(ts), F.lit(0)).cast("double").alias("hour"),
         F.col("owner_user_id").isNull().cast("double").alias("no_owner"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def answered_model() -> Pipeline:

@@ -25,7 +25,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: Column, cols: list[str]
     """The row with the smallest ``order`` per key, as ``keys + cols``.
 
     ``order`` must be a struct whose ordering is total on the rows (include a unique
-    tie-break). Runs as a partial-then-final hash aggregate.
+    tie-break). Runs as a partial-then-final aggregate.
     """
     packed = F.struct(order.alias("_o"), *[F.col(c) for c in cols])
     out = df.groupBy(*keys).agg(F.min(packed).alias("_p"))

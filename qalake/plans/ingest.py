@@ -44,7 +44,7 @@ def backfill(raw: DataFrame, zone_root: str, table: str, first: str | None = Non
     ``lake.write_months``)."""
     spark = raw.sparkSession
     if first is None and last is None:
-        lake.write_months(conform(raw, table), zone_root, table, files_per_month, rows_per_file)
+        lake.write_months(conform(raw, table), zone_root, table, files_per_month, rows_per_file, whole=True)
         return
     months = lake.month_range(first, last)
     rows = conform(raw.where(F.col("group_by_date").between(first, last)), table)
@@ -116,7 +116,7 @@ def catch_up(spark: SparkSession, data_dir: str, zone_root: str, log_path: str)
         raw = read_raw(spark, data_dir, t).where(F.col("group_by_date").isin(months))
         lake.write_months(conform(raw, t), zone_root, t)
     if pending:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        now = datetime.now(timezone.utc)
         prior = log.groupBy("table_name", "month").agg(F.max("try_number").alias("_tries"))
         first_id = (log.agg(F.max("run_id")).collect()[0][0] or 0) + 1
         new = spark.createDataFrame(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qalake import schemas
+from qalake.sources.missing import require_missing
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 FILES_PER_MONTH = 4
@@ -61,9 +62,11 @@ def write_month(df: DataFrame, zone_root: str, table: str, month: str | None,
 
 
 def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int | None = None,
-                 rows_per_file: int | None = None) -> None:
+                 rows_per_file: int | None = None, whole: bool = False) -> None:
     """Replace every month present in ``df`` in one job (dynamic partition overwrite).
 
+    With ``whole``, ``df`` is the whole table and replaces it, months without rows included.
+
     By default rows are rebalanced on the month: adaptive execution packs small months
     into one task and splits a month that holds a large share of the table over many
     tasks, so file sizes follow the data and no task takes a whole hot month. With
@@ -83,7 +86,7 @@ def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int
         writer_input = df.repartition(F.col(schemas.MONTH), salt)
     else:
         writer_input = df.hint("rebalance", schemas.MONTH)
-    (writer_input.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (writer_input.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
 
 
@@ -103,7 +106,8 @@ def existing_months(spark: SparkSession, zone_root: str, table: str) -> set[str]
     """Months ('YYYY-MM') that have a folder in the lake table; empty if it is new."""
     try:
         months = read_zone_table(spark, zone_root, table).select(schemas.MONTH).distinct().collect()
-    except AnalysisException:
+    except AnalysisException as problem:
+        require_missing(problem)
         return set()
     return {r[0].strftime("%Y-%m") for r in months if r[0] is not None}
 
