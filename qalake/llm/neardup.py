@@ -105,23 +105,34 @@ def _leader_groups(store: RunFolder, sets: DataFrame, lists: DataFrame) -> list[
             return [*groups, _similar_in_lists(open_.where("open"), sketch)]
         order = F.xxhash64(F.lit(turn), "doc")
         heads = _first_of_lists(open_.where("open").select("key", "doc", order.alias("_order")), leaders_per_list)
-        pairs = (open_.select("key", "doc").join(heads, "key").where("doc != leader").select("leader", "doc").distinct())
-        near = (pairs.join(sketch, F.col("leader") == F.col("_doc")).select("leader", "doc", F.col("sketch").alias("_a"))
-                .join(sketch, F.col("doc") == F.col("_doc")).select("leader", "doc", _likeness("_a", "sketch").alias("like"))
-                .where(F.col("like") >= NEAR))
-        near = store.keep(near, f"near-{turn}")
-        # A leader that another leader with a smaller order settles steps back; the smallest never does.
+        heads = store.keep(heads, "heads")
+        # A leader that another leader with a smaller order settles steps back; the smallest never
+        # does. Leaders are compared first, so that a list meets only those that act.
         ahead = F.xxhash64(F.lit(turn), "leader") < F.xxhash64(F.lit(turn), "doc")
-        back = near.where((F.col("like") >= SETTLED) & ahead).select(F.col("doc").alias("_back")).distinct()
-        acting = near.join(back, F.col("leader") == F.col("_back"), "left_anti")
+        led = heads.select(F.col("leader").alias("_done")).distinct()
+        rivals = _met(open_.join(led, F.col("doc") == F.col("_done"), "left_semi"), heads).where(ahead)
+        back = store.keep(_compared(rivals, sketch).where(F.col("like") >= SETTLED).select(F.col("doc").alias("_back")).distinct(), "back")
+        acting = _met(open_, heads.join(back, F.col("leader") == F.col("_back"), "left_anti"))
+        acting = store.keep(_compared(acting, sketch).where(F.col("like") >= NEAR), f"near-{turn}")
         groups.append(acting.select("leader", "doc"))
-        led = heads.select(F.col("leader").alias("_done")).distinct().join(back, F.col("_done") == F.col("_back"), "left_anti")
+        led = led.join(back, F.col("_done") == F.col("_back"), "left_anti")
         done = acting.where(F.col("like") >= SETTLED).select(F.col("doc").alias("_done")).union(led).distinct()
         open_ = (open_.join(done, F.col("doc") == F.col("_done"), "left")
                  .select("key", "doc", (F.col("open") & F.col("_done").isNull()).alias("open")))
         leaders_per_list, turn = 4 * leaders_per_list, turn + 1
 
 
+def _met(lists: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each document of the lists with each leader of a list that it stands in."""
+    return lists.select("key", "doc").join(heads, "key").where("doc != leader").select("leader", "doc").distinct()
+
+
+def _compared(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
+    """The pairs with ``like``, the estimated similarity of the two."""
+    return (pairs.join(sketch, F.col("leader") == F.col("_doc")).select("leader", "doc", F.col("sketch").alias("_a"))
+            .join(sketch, F.col("doc") == F.col("_doc")).select("leader", "doc", _likeness("_a", "sketch").alias("like")))
+
+
 def _first_of_lists(rows: DataFrame, n: int) -> DataFrame:
     """The ``n`` documents of each list with the smallest order, as ``key`` and ``leader``."""
     if n == 1:
