@@ -34,6 +34,15 @@ def curate_month(raw: DataFrame, zone_root: str, table: str, month: str,
     lake.write_month(rows, zone_root, table, month, files)
 
 
+def load_into_lake(spark: SparkSession, data_dir: str, lake_root: str, table: str, month: str) -> DataFrame:
+    """Curate one month of one raw table into a lasting lake; all its other months stay.
+    Returns the month read back."""
+    ensure_utc(spark)
+    zone = f"{lake_root.rstrip('/')}/{CURATED}"
+    curate_month(read_raw(spark, data_dir, table), zone, table, month)
+    return lake.read_month(spark, zone, table, month)
+
+
 def backfill(raw: DataFrame, zone_root: str, table: str, first: str | None = None,
              last: str | None = None, files_per_month: int | None = None,
              rows_per_file: int | None = None) -> None:

@@ -55,6 +55,22 @@ def publish_reports(spark: SparkSession, tables: dict[str, str], database: str,
         .select(F.lit(name).alias("report"), "rows") for name in REPORTS])
 
 
+def refresh_warehouse(spark: SparkSession, zone_root: str, database: str, changed: dict[str, list[str]],
+                      as_of=TENURE_AS_OF) -> DataFrame:
+    """Bring an existing warehouse up to date after some months of the lake have changed.
+
+    ``changed`` maps tables to their changed months ('YYYY-MM'). Only these partitions are
+    written; then the four reports are published again. Returns what ``publish_reports`` does."""
+    for t, months in changed.items():
+        external = f"{database}.{t}_external"
+        spark.catalog.recoverPartitions(external)
+        spark.catalog.refreshTable(external)
+        rows = lake.read_zone_table(spark, zone_root, t).where(
+            F.col(schemas.MONTH).isin([lake.month_date(m) for m in months]))
+        warehouse.load_months_into_table(rows, f"{database}.{t}_partitioned", months)
+    return publish_reports(spark, {t: f"{database}.{t}_partitioned" for t in schemas.TABLES}, database, as_of)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _setup(spark: SparkSession, data_dir: str, name: str, tables=schemas.TABLES) -> tuple[str, str]:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from qalake import schemas
 
+_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def _q(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
@@ -49,12 +51,33 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def publish_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Store a result as a managed table; overwrite by default, so reruns replace it."""
-    df.write.format("parquet").mode(mode).saveAsTable(name)
+def publish_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
+    """Store a result as a managed table; overwrite by default, so reruns replace it.
+
+    ``fmt`` is any format that Spark can write tables in."""
+    df.write.format(fmt).mode(mode).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+def load_months_into_table(rows: DataFrame, target: str, months: list[str]) -> None:
+    """Replace many month partitions of a partitioned table in one job.
+
+    ``rows`` holds the new rows of these months and no others. A month without rows ends
+    empty; the files of all other months stay as they are."""
+    spark = rows.sparkSession
+    # Distinct months are bounded by the calendar.
+    present = {r[0].strftime("%Y-%m") for r in rows.select(schemas.MONTH).distinct().collect()}
+    previous = spark.conf.get(_OVERWRITE)
+    spark.conf.set(_OVERWRITE, "dynamic")
+    try:
+        (rows.select(*spark.table(target).columns).hint("rebalance", schemas.MONTH)
+         .write.insertInto(target, overwrite=True))
+    finally:
+        spark.conf.set(_OVERWRITE, previous)
+    for month in sorted(set(months) - present):
+        load_month_into_table(spark, rows.limit(0), target, month)
+
+
 def load_month_into_table(spark: SparkSession, month_rows: DataFrame, target: str, month: str) -> DataFrame:
     """Replace one month partition of a partitioned table with the given rows; other
     partitions are left as they are (a static-partition INSERT OVERWRITE)."""

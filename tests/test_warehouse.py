@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from qalake import schemas
 from qalake.plans import ingest
 from qalake.plans import warehouse as wh
 from qalake.session import run_dir
@@ -43,6 +44,34 @@ def test_partitioned_table_replaced_not_doubled(spark, small):
     assert spark.table(names["users"]).count() == once
 
 
+def test_refresh_writes_only_changed_months(spark, small):
+    zone, db, names = _warehouse(spark, small, schemas.TABLES)
+
+    def files():
+        rows = spark.table(names["badges"]).select("month", F.input_file_name().alias("f")).distinct().collect()
+        return {m: {r.f for r in rows if r.month == m} for m in {r.month for r in rows}}
+
+    before = files()
+    smaller, emptied = sorted(m for m in before if m is not None)[-2:]
+    key = smaller.strftime("%Y-%m")
+    rows = lake.read_month(spark, zone, "badges", key)
+    # The month is overwritten, so the row to keep is read first.
+    lake.write_month(spark.createDataFrame(rows.take(1), rows.schema), zone, "badges", key)
+    lake.empty_months(spark, zone, "badges", [emptied.strftime("%Y-%m")])
+    reports = wh.refresh_warehouse(spark, zone, db, {"badges": [key, emptied.strftime("%Y-%m")]})
+    assert {r.report for r in reports.collect()} == {"Q1", "Q2", "Q3", "Q4"}
+    after = files()
+    assert emptied not in after and after[smaller] != before[smaller]
+    assert spark.table(names["badges"]).where(F.col("month") == smaller).count() == 1
+    assert {m: f for m, f in after.items() if m != smaller} == {m: f for m, f in before.items() if m not in (smaller, emptied)}
+
+
+def test_publish_in_another_format(spark):
+    db = warehouse.create_database(spark, f"{run_dir(spark, 'test')}/warehouse")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert rows_of(warehouse.publish_table(df, f"{db}.t", fmt="json")) == [(1, "a")]
+
+
 def test_publish_default_overwrites(spark, small):
     db = warehouse.create_database(spark, f"{run_dir(spark, 'test')}/warehouse")
     df = spark.createDataFrame([(1, "a")], "k int, v string")
