@@ -15,7 +15,8 @@ have a Jaccard similarity of at least ``threshold``.
    leader is settled: by the triangle inequality of the Jaccard distance, every document it
    could link to is in the same group. The others go through another round, with more
    leaders per list. Those still open after that share a passage rather than being copies of
-   each other; their sketches are compared within each list, and similar pairs are groups.
+   each other; their sketches are compared with all others of each list, and similar pairs
+   are groups.
 4. Groups are compared on full sets. A task returns only links that join two parts, at most
    one per document. Large groups are split into blocks, and each pair of blocks is a task.
 5. Connected components of the links give the classes.
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,9 @@ K, LISTED, RUN = 64, 40, 3
 #: gap covers the distance of a link and twice the standard error of both estimates.
 SETTLED, NEAR = 0.65, 0.3
 #: Rounds with leaders, and the sketch overlap of pairs sought after them. At a similarity of
-#: 0.85 the overlap is about 0.73.
-ROUNDS, OVERLAP = 2, 0.5
+#: 0.85 the overlap is about 0.73, and below this one about once in 10^8 pairs even if one set
+#: contains the other.
+ROUNDS, OVERLAP = 2, 0.391
 #: Hashes that one block of a large group or list may hold.
 BLOCK_HASHES = 500_000
 
@@ -98,11 +101,11 @@ def _leader_groups(store: RunFolder, sets: DataFrame, lists: DataFrame) -> list[
     groups, leaders_per_list, turn = [], 1, 0
     open_ = lists.withColumn("open", F.lit(True))
     while True:
-        # A list matters while two of its documents are unsettled.
-        live = open_.groupBy("key").agg(F.count_if("open").alias("_open")).where("_open > 1")
+        # A list matters while one of its documents is unsettled: it may link to a settled one.
+        live = open_.groupBy("key").agg(F.count_if("open").alias("_open"), F.count("*").alias("_all")).where("_open > 0 AND _all > 1")
         open_ = store.keep(open_.join(live.select(F.col("key").alias("_key")), F.col("key") == F.col("_key")).drop("_key"), "lists")
         if turn == ROUNDS or open_.isEmpty():
-            return [*groups, _similar_in_lists(open_.where("open"), sketch)]
+            return [*groups, _similar_in_lists(open_, sketch)]
         order = F.xxhash64(F.lit(turn), "doc")
         heads = _first_of_lists(open_.where("open").select("key", "doc", order.alias("_order")), leaders_per_list)
         heads = store.keep(heads, "heads")
@@ -171,8 +174,11 @@ def group_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int
     return links
 
 
-def _similar_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    return [(i, int(j)) for i, both, union in _overlaps(sets) for j in i + 1 + np.flatnonzero(both >= OVERLAP * union)]
+def _similar_pairs(members: list[tuple[np.ndarray, bool]]) -> list[tuple[int, int]]:
+    """Similar pairs of sketches of which one at least is open."""
+    order = sorted(range(len(members)), key=lambda i: not members[i][1])
+    rows = islice(_overlaps([members[i][0] for i in order]), sum(is_open for _, is_open in members))
+    return [(order[i], order[j]) for i, both, union in rows for j in i + 1 + np.flatnonzero(both >= OVERLAP * union)]
 
 
 def _deal(members: DataFrame, size: Column) -> DataFrame:
@@ -210,9 +216,14 @@ def _compare_blocks(rows: DataFrame, read: Callable, compare: Callable) -> DataF
 
 
 def _similar_in_lists(lists: DataFrame, sketch: DataFrame) -> DataFrame:
-    rows = _deal(lists.select(F.col("key").alias("group"), "doc"), F.lit(K)).join(sketch, F.col("doc") == F.col("_doc"))
-    found = _compare_blocks(rows.select("group", "i", "j", "doc", "sketch"),
-                            lambda batch: [np.frombuffer(x, np.uint64) for x in batch.column("sketch").to_pylist()], _similar_pairs)
+    state = lists.select(F.col("key").alias("_key"), F.col("doc").alias("_member"), "open")
+    rows = (_deal(lists.select(F.col("key").alias("group"), "doc"), F.lit(K)).join(sketch, F.col("doc") == F.col("_doc"))
+            .join(state, (F.col("group") == F.col("_key")) & (F.col("doc") == F.col("_member"))))
+
+    def read(batch):
+        return [(np.frombuffer(x, np.uint64), o) for x, o in zip(*(batch.column(c).to_pylist() for c in ("sketch", "open")), strict=True)]
+
+    found = _compare_blocks(rows.select("group", "i", "j", "doc", "sketch", "open"), read, _similar_pairs)
     return found.select(F.col("src").alias("leader"), F.col("dst").alias("doc")).distinct()
 
 
