@@ -1,8 +1,8 @@
 """Jobs over the text tables of a data folder: ``(spark, data_dir) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, toxic) as ``<table>.parquet``. Every
-job works on whole tables and whole texts.
+``benchmark`` (item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding)
+as ``<table>.parquet``. Every job works on whole tables and whole texts.
 """
 
 from __future__ import annotations
@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qalake.llm import decontaminate, extraction, fingerprints, language, likelihood, mixing, neardup, passages, toxicity, warc
+from qalake.llm import (
+    alignment,
+    decontaminate,
+    extraction,
+    fingerprints,
+    language,
+    likelihood,
+    mixing,
+    neardup,
+    neighbours,
+    passages,
+    toxicity,
+    warc,
+)
 from qalake.session import run_dir
 
 
@@ -67,3 +80,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies, with their likeness."""
     return fingerprints.edit_likeness(_read(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document."""
+    return alignment.alignment_report(_read(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return neighbours.neighbours(_read(spark, data_dir, "embeddings"))
