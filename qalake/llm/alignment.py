@@ -9,8 +9,11 @@ into the smallest groups that both tokenizers begin and end at the same bytes;
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -34,6 +37,28 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+#: How byte-level BPE cuts a text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is too long for the quick encoder's pattern.
+LONG_GAP = re.compile(r"\s{5000}")
+
+
+def quick_encoder(byte_file: bytes) -> Callable[[str], list[int]] | None:
+    """The tokenizer of a JSON file in ``tiktoken``, which gives the same tokens in a fifth of the
+    time. None if the file asks for more than merging in the order of the token numbers."""
+    from tiktoken import Encoding
+
+    own = json.loads(byte_file)
+    before, model, letters = own["pre_tokenizer"] or {}, own["model"], byte_letters()
+    merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    plain = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+             and not own["normalizer"] and not model.get("ignore_merges") and not model.get("dropout"))
+    if not plain or [model["vocab"][m] for m in merges] != list(range(256, 256 + len(merges))):
+        return None
+    ranks = {bytes(letters[x] for x in token): i for token, i in model["vocab"].items() if i < 256 + len(merges)}
+    return Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class Tokenizers:
     """Both tokenizers, made from the content of their files, with the bytes of each token."""
 
@@ -44,6 +69,7 @@ class Tokenizers:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.a = Tokenizer.from_str(byte_file.decode())
         self.a.encode_special_tokens = True
+        self.quick = quick_encoder(byte_file)
         self.b = SentencePieceProcessor(model_proto=piece_file)
         letters, vocabulary = byte_letters(), self.a.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
@@ -56,9 +82,10 @@ class Tokenizers:
         """The tokens of both for each text, behind a space. Texts that are null or empty, or
         that the tokens of one don't give back, have none."""
         full = [t or "" for t in texts]
-        a_ids = self.a.encode_batch_fast([f" {t}" for t in full], add_special_tokens=False)
-        for text, a, b in zip(full, a_ids, self.b.encode(full, num_threads=1), strict=True):
-            said, a = f" {text}".encode(), a.ids
+        for text, b in zip(full, self.b.encode(full, num_threads=1), strict=True):
+            quick = self.quick and not LONG_GAP.search(text)
+            a = self.quick(f" {text}") if quick else self.a.encode(f" {text}", add_special_tokens=False).ids
+            said = f" {text}".encode()
             same = text and b"".join([self.a_bytes[i] for i in a]) == said and b"".join([self.b_bytes[i] for i in b]) == said
             yield (a, b) if same else ([], [])
 
@@ -121,20 +148,25 @@ def _with_id(documents: DataFrame, columns: str) -> StructType:
     return StructType([documents.schema["doc_id"], *StructType.fromDDL(columns)])
 
 
+@lru_cache
+def _digits(numbers: int) -> np.ndarray:
+    """The decimal digits of each number below ``numbers``, with zeros behind them."""
+    return np.array([str(i) for i in range(numbers)], "S").view(np.uint8).reshape(numbers, -1)
+
+
 def _written(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Groups as text, such as ``5,6|7;8|9,10;``, and where the text of each group ends."""
-    width = len(str(max(a.max(), b.max())))
+    digits = _digits(1 << int(max(a.max(), b.max())).bit_length())
+    width = digits.shape[1]
     tokens, sizes = np.empty(len(a) + len(b), np.int64), np.stack((a_sizes, b_sizes), 1).ravel()
     ends = np.cumsum(sizes)
     of_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     tokens[~of_b], tokens[of_b] = a, b
-    letters = np.zeros((len(tokens), width + 1), np.uint8)
-    letters[:, width] = ord(",")
+    letters = np.full((len(tokens), width + 1), ord(","), np.uint8)
+    letters[:, :width] = digits[tokens]
     letters[ends[0::2] - 1, width], letters[ends[1::2] - 1, width] = ord("|"), ord(";")
-    for place in range(width):
-        high = tokens // 10 ** (width - 1 - place)
-        letters[:, place] = np.where((high > 0) | (place == width - 1), high % 10 + ord("0"), 0)
-    return letters[letters > 0], np.cumsum((letters > 0).sum(1))[ends[1::2] - 1]
+    used = letters > 0
+    return letters[used], np.cumsum(used.sum(1))[ends[1::2] - 1]
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from qalake.llm.alignment import BYTE_FILE, PIECE_FILE, Tokenizers, align_documents, alignment_report, coalesce
 
 TEXTS = ["Tokenizers cut words apart.", "Tokenizers cut words apart.", "", None, "  two  spaces\n\n\ttab", "naïve 東京 🙂 Ünïcödé", " ", "a▁b",
-         "<|endoftext|> and <s> are text", "x" * 5000, "ab " * 4000, "1234567 http://a.b/c?d=e&f", "\x00\x01 control \x7f"]
+         "<|endoftext|> and <s> are text", "x" * 5000, "ab " * 4000, "far" + " " * 20_000 + "apart", "1234567 http://a.b/c?d=e&f", "\x00\x01 control \x7f"]
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,14 @@ def test_report_matches_plain_cuts(spark, own):
         assert [(len(a), len(b)) for a, b in groups[r.doc_id]] == list(zip(r.a_sizes, r.b_sizes, strict=True))
 
 
+def test_quick_encoder_gives_the_same_tokens(own):
+    rng = random.Random(6)
+    letters = [chr(c) for c in [*range(128), 0x85, 0xA0, 0x180E, 0x200B, 0x2028, 0x3000, 0xB2, 0x2160, 0x300, 0x1F600, 0x4E00, 0x10FFFF]]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(1, 12)))
+        assert own.quick(text) == own.a.encode(text, add_special_tokens=False).ids
+
+
 def test_tokens_give_the_text_back(own):
     for text, (a, b) in zip(TEXTS, own.encode(TEXTS), strict=True):
         for ids, table in ((a, own.a_bytes), (b, own.b_bytes)):
