@@ -13,7 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -43,12 +43,11 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_GAP = re.compile(r"\s{5000}")
 
 
-def quick_encoder(byte_file: bytes) -> Callable[[str], list[int]] | None:
+def quick_encoder(own: dict) -> Callable[[str], list[int]] | None:
     """The tokenizer of a JSON file in ``tiktoken``, which gives the same tokens in a fifth of the
     time. None if the file asks for more than merging in the order of the token numbers."""
     from tiktoken import Encoding
 
-    own = json.loads(byte_file)
     before, model, letters = own["pre_tokenizer"] or {}, own["model"], byte_letters()
     merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
     plain = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
@@ -64,20 +63,26 @@ class Tokenizers:
 
     def __init__(self, byte_file: bytes, piece_file: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.a = Tokenizer.from_str(byte_file.decode())
-        self.a.encode_special_tokens = True
-        self.quick = quick_encoder(byte_file)
+        own = json.loads(byte_file)
+        self.byte_file, self.quick = byte_file, quick_encoder(own)
         self.b = SentencePieceProcessor(model_proto=piece_file)
-        letters, vocabulary = byte_letters(), self.a.get_vocab()
+        letters, vocabulary = byte_letters(), own["model"]["vocab"] | {x["content"]: x["id"] for x in own["added_tokens"]}
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(letters[x] for x in token) if all(x in letters for x in token) else token.encode()
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
 
+    @cached_property
+    def a(self):
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
+        own = Tokenizer.from_str(self.byte_file.decode())
+        own.encode_special_tokens = True
+        return own
+
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
         """The tokens of both for each text, behind a space. Texts that are null or empty, or
         that the tokens of one don't give back, have none."""
