@@ -3,9 +3,9 @@
     python -m qalake <module>.<job> <data_dir> [--out PATH] [--show N]
     python -m qalake load-month <data_dir> --lake PATH --table TABLE --month YYYY-MM
 
-``<module>`` is one of reports, tables, validation, ingest, warehouse, exports, graph
-(under ``qalake.plans``) or streaming (``qalake.streaming.jobs``). The result is written
-as Parquet to ``--out`` (replacing it), or its first rows are printed.
+``<module>`` is one of reports, tables, validation, ingest, warehouse, exports, graph,
+community, upkeep (under ``qalake.plans``) or streaming (``qalake.streaming.jobs``). The
+result is written as Parquet to ``--out`` (replacing it), or its first rows are printed.
 
 ``load-month`` curates one month of one table into the lake at ``--lake``. It replaces that
 month and leaves the others, so it can run every month, and again after a failure.
@@ -31,6 +31,8 @@ MODULES = {
     "warehouse": "qalake.plans.warehouse",
     "exports": "qalake.plans.exports",
     "graph": "qalake.plans.graph",
+    "community": "qalake.plans.community",
+    "upkeep": "qalake.plans.upkeep",
     "streaming": "qalake.streaming.jobs",
 }
 

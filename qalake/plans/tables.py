@@ -54,10 +54,9 @@ def with_month_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_month(spark: SparkSession, data_dir: str, month: str = PREVIEW_MONTH) -> DataFrame:
-    """One month of raw questions by the stored month key; the filter reaches the scan."""
-    raw = read_raw(spark, data_dir, "posts_questions")
-    return raw.where(F.col("group_by_date") == month).select(
-        "id", "title", "creation_date", "answer_count", "group_by_date")
+    """One month of raw questions with all their columns, by the stored month key; the filter
+    reaches the scan."""
+    return read_raw(spark, data_dir, "posts_questions").where(F.col("group_by_date") == month)
 
 
 def preview_month(spark: SparkSession, data_dir: str, month: str = PREVIEW_MONTH, n: int = 5) -> DataFrame:
@@ -133,9 +132,7 @@ SELECT 'posts_questions' AS table_name, q.id::BIGINT AS id, strftime(q.creation_
 UNION ALL
 SELECT 'badges', b.id::BIGINT, strftime(b.date, '%Y-%m') FROM b"""
 
-FILTER_MONTH_SQL = f"""
-SELECT id, title, creation_date, answer_count, group_by_date FROM posts_questions
-WHERE group_by_date = '{PREVIEW_MONTH}'"""
+FILTER_MONTH_SQL = f"SELECT * FROM posts_questions WHERE group_by_date = '{PREVIEW_MONTH}'"
 
 PREVIEW_MONTH_SQL = f"""
 SELECT id, title, creation_date, 21 AS n_columns FROM posts_questions

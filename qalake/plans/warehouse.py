@@ -55,6 +55,19 @@ def publish_reports(spark: SparkSession, tables: dict[str, str], database: str,
         .select(F.lit(name).alias("report"), "rows") for name in REPORTS])
 
 
+def report_values(spark: SparkSession, database: str) -> DataFrame:
+    """The stored reports as one table: ``report``, ``item`` (the first column as text), ``measure``
+    (the name of another column) and its ``value``."""
+    parts = []
+    for name in REPORTS:
+        report = spark.table(f"{database}.{name}")
+        item, *measures = report.columns
+        first = F.col(item).cast("bigint") if report.schema[item].dataType.typeName() == "double" else F.col(item)
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        parts.append(report.select(F.lit(name).alias("report"), first.cast("string").alias("item"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refresh_warehouse(spark: SparkSession, zone_root: str, database: str, changed: dict[str, list[str]],
                       as_of=TENURE_AS_OF) -> DataFrame:
     """Bring an existing warehouse up to date after some months of the lake have changed.

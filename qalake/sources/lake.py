@@ -75,12 +75,8 @@ def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int
     ``rows_per_file`` each month's count is sized from its row count."""
     writer_input = None
     if rows_per_file:
-        # One row per month: bounded by the calendar, so it is broadcast.
-        sizes = df.groupBy(F.col(schemas.MONTH).alias("_m")).agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files"))
-        sized = df.join(F.broadcast(sizes), df[schemas.MONTH].eqNullSafe(sizes["_m"])).drop("_m")
-        salt = F.pmod(F.xxhash64(F.col("id")), F.col("_files"))
-        writer_input = sized.repartition(F.col(schemas.MONTH), salt).drop("_files")
+        writer_input = _dealt(df, df.groupBy(F.col(schemas.MONTH).alias("_m")).agg(
+            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).alias("_files")))
     elif files_per_month:
         salt = F.pmod(F.xxhash64(F.col("id")), F.lit(files_per_month))
         writer_input = df.repartition(F.col(schemas.MONTH), salt)
@@ -90,6 +86,30 @@ def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int
      .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
 
 
+def _dealt(df: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Shuffle rows so that each month is written as ``_files`` files. ``sizes`` has a row for
+    each month ``_m``: the calendar bounds it, so it is broadcast."""
+    sized = df.join(F.broadcast(sizes), df[schemas.MONTH].eqNullSafe(sizes["_m"])).drop("_m")
+    salt = F.pmod(F.xxhash64(F.col("id")), F.col("_files"))
+    return sized.repartition(F.col(schemas.MONTH), salt).drop("_files")
+
+
+def in_months(months) -> F.Column:
+    """Whether a row is of one of the months, given as dates; None is the month of undated rows."""
+    dated = F.col(schemas.MONTH).isin([m for m in months if m is not None])
+    return F.coalesce(dated, F.lit(None in months))
+
+
+def compact_months(spark: SparkSession, zone_root: str, table: str, files: dict[date | None, int]) -> None:
+    """Rewrite the given months of a lake table as so many files each, in one job.
+
+    The new files replace a month's old ones only after all have been written."""
+    sizes = spark.createDataFrame(list(files.items()), "_m date, _files int")
+    rows = read_zone_table(spark, zone_root, table).where(in_months(files))
+    (_dealt(rows, sizes).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
+
+
 def read_zone_table(spark: SparkSession, zone_root: str, table: str) -> DataFrame:
     """Every month of a lake table, with ``month`` from the folder names."""
     schema = schemas.with_month(schemas.schema_for(table))
@@ -113,22 +133,24 @@ def existing_months(spark: SparkSession, zone_root: str, table: str) -> set[str]
 
 
 def empty_months(spark: SparkSession, zone_root: str, table: str, months) -> None:
-    """Leave each given month folder empty (a schema-only file), replacing its rows."""
+    """Leave each given month folder empty (a schema-only file), replacing its rows. None is
+    the month of undated rows."""
     empty = spark.createDataFrame([], schemas.schema_for(table))
-    for m in sorted(months):
+    for m in sorted(months, key=str):
         write_month(empty, zone_root, table, m, 1)
 
 
 def list_files(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The lake's data files as a table: zone, table_name, month, file_name.
+    """The lake's data files as a table: zone, table_name, month, file_name, bytes.
 
     Uses the binaryFile source selecting only the path, so file contents are never
     read; only the listing is."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").load(lake_root).select("path"))
+             .option("pathGlobFilter", "*.parquet").load(lake_root).select("path", "length"))
     rel = F.regexp_extract("path", r"^.*?/([^/]+)/([^/]+)/month=([^/]+)/([^/]+)$", 0)
     parts = [F.regexp_extract("path", r"/([^/]+)/([^/]+)/month=([^/]+)/([^/]+)$", i) for i in (1, 2, 3, 4)]
     value = parts[2]
     month = F.when(value == NULL_PARTITION, F.lit(None).cast("date")).otherwise(value.try_cast("date"))
     return files.where(rel != "").select(parts[0].alias("zone"), parts[1].alias("table_name"),
-                                         month.alias("month"), parts[3].alias("file_name"))
+                                         month.alias("month"), parts[3].alias("file_name"),
+                                         F.col("length").alias("bytes"))

@@ -38,19 +38,48 @@ def create_external_table(spark: SparkSession, name: str, path: str) -> DataFram
 
 
 def create_partitioned_table(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Create or fully replace a managed copy of ``source`` partitioned by month.
+    """Create or fully replace a managed copy of ``source`` partitioned by month."""
+    return replace_table(spark.table(source), target)
 
-    Not atomic: readers between the drop and the end of the write see no table."""
-    (spark.table(source).write.format("parquet").mode("overwrite")
-     .partitionBy(schemas.MONTH).saveAsTable(target))
-    return spark.table(target)
 
+def replace_table(rows: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Store month-partitioned rows as a managed table in any format that Spark can write.
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a warehouse table by catalog name."""
+    They are written beside an earlier table of that name, whatever its format, which is
+    exchanged for the new one at the end. Readers miss the table only while it is renamed, and a
+    failed write, such as one in an unknown format, leaves the earlier table as it was."""
+    spark, mark = rows.sparkSession, uuid.uuid4().hex[:10]
+    staged, earlier = f"{name}_new_{mark}", f"{name}_old_{mark}"
+    try:
+        rows.hint("rebalance", schemas.MONTH).write.format(fmt).partitionBy(schemas.MONTH).saveAsTable(staged)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {_q(staged)}")
+        raise
+    replaces = spark.catalog.tableExists(name)
+    if replaces:
+        _rename(spark, name, earlier)
+    try:
+        _rename(spark, staged, name)
+    except Exception:
+        if replaces:
+            _rename(spark, earlier, name)
+        raise
+    if replaces:
+        spark.sql(f"DROP TABLE {_q(earlier)}")
     return spark.table(name)
 
 
+def _rename(spark: SparkSession, name: str, to: str) -> None:
+    spark.sql(f"ALTER TABLE {_q(name)} RENAME TO {_q(to)}")
+    if schemas.MONTH in [c.name for c in spark.catalog.listColumns(to) if c.isPartition]:
+        spark.catalog.recoverPartitions(to)  # the partitions have moved with the table
+
+
+def scan_table(spark: SparkSession, name: str, fmt: str | None = None) -> DataFrame:
+    """Read a warehouse table by catalog name, or by its path if a storage format is given."""
+    return spark.read.format(fmt).load(name) if fmt else spark.table(name)
+
+
 def publish_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
     """Store a result as a managed table; overwrite by default, so reruns replace it.
 
@@ -59,14 +88,15 @@ def publish_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str =
     return df.sparkSession.table(name)
 
 
-def load_months_into_table(rows: DataFrame, target: str, months: list[str]) -> None:
-    """Replace many month partitions of a partitioned table in one job.
+def load_months_into_table(rows: DataFrame, target: str, months: list[str | None]) -> None:
+    """Replace many month partitions of a partitioned table in one job. None is the month of
+    undated rows.
 
     ``rows`` holds the new rows of these months and no others. A month without rows ends
     empty; the files of all other months stay as they are."""
     spark = rows.sparkSession
     # Distinct months are bounded by the calendar.
-    present = {r[0].strftime("%Y-%m") for r in rows.select(schemas.MONTH).distinct().collect()}
+    present = {r[0] and r[0].strftime("%Y-%m") for r in rows.select(schemas.MONTH).distinct().collect()}
     previous = spark.conf.get(_OVERWRITE)
     spark.conf.set(_OVERWRITE, "dynamic")
     try:
@@ -74,20 +104,21 @@ def load_months_into_table(rows: DataFrame, target: str, months: list[str]) -> N
          .write.insertInto(target, overwrite=True))
     finally:
         spark.conf.set(_OVERWRITE, previous)
-    for month in sorted(set(months) - present):
+    for month in sorted(set(months) - present, key=str):
         load_month_into_table(spark, rows.limit(0), target, month)
 
 
-def load_month_into_table(spark: SparkSession, month_rows: DataFrame, target: str, month: str) -> DataFrame:
+def load_month_into_table(spark: SparkSession, month_rows: DataFrame, target: str, month: str | None) -> DataFrame:
     """Replace one month partition of a partitioned table with the given rows; other
     partitions are left as they are (a static-partition INSERT OVERWRITE)."""
     view = f"qalake_month_{uuid.uuid4().hex[:10]}"
     cols = [c for c in spark.table(target).columns if c != schemas.MONTH]
+    value = f"DATE '{month}-01'" if month else "NULL"
     month_rows.select(*cols).createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {_q(target)} PARTITION ({schemas.MONTH} = DATE '{month}-01') "
+    spark.sql(f"INSERT OVERWRITE TABLE {_q(target)} PARTITION ({schemas.MONTH} = {value}) "
               f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}")
     spark.catalog.dropTempView(view)
-    return spark.table(target).where(F.col(schemas.MONTH) == F.lit(f"{month}-01").cast("date"))
+    return spark.table(target).where(F.col(schemas.MONTH).eqNullSafe(F.expr(value).cast("date")))
 
 
 def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
