@@ -40,14 +40,13 @@ from qalake.operators.graph import connected_components
 from qalake.session import RunFolder
 
 #: Hashes kept per document, those used for lists, and the hashes in a run.
-K, LISTED, RUN = 64, 40, 3
+K, LISTED, RUN = 128, 40, 3
 #: Estimated similarity that settles a document, and that puts it in a leader's group. The
 #: gap covers the distance of a link and twice the standard error of both estimates.
-SETTLED, NEAR = 0.65, 0.3
-#: Rounds with leaders, and the sketch overlap of pairs sought after them. At a similarity of
-#: 0.85 the overlap is about 0.73, and below this one about once in 10^8 pairs even if one set
-#: contains the other.
-ROUNDS, OVERLAP = 2, 0.391
+SETTLED, NEAR = 0.6, 0.3
+#: Rounds with leaders, and the estimated similarity of pairs sought after them. At a similarity
+#: of 0.85 the estimate is below this less than once in 10^6 pairs.
+ROUNDS, ALIKE = 2, 0.68
 #: Hashes that one block of a large group or list may hold.
 BLOCK_HASHES = 500_000
 
@@ -174,11 +173,32 @@ def group_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int
     return links
 
 
+def _estimates(sketches: list[np.ndarray]):
+    """For each sketch but the last: its number, and its estimated similarity to all later ones,
+    as ``_likeness`` has it."""
+    sizes = np.array([len(s) for s in sketches])
+    starts = np.concatenate(([0], np.cumsum(sizes)))
+    _, ids = np.unique(np.concatenate(sketches), return_inverse=True)
+    rank = np.arange(1, len(ids) + 1) - np.repeat(starts[:-1], sizes)
+    mark = np.zeros(len(ids) + 1, np.int64)
+    for i in range(len(sketches) - 1):
+        mine, rest = ids[starts[i]:starts[i + 1]], starts[i + 1]
+        mark[mine] = rank[starts[i]:rest]
+        theirs = mark[ids[rest:]]
+        mark[mine] = 0
+        common = np.concatenate(([0], np.cumsum(theirs > 0)))
+        cuts = starts[i + 1:] - rest
+        # The n-th common hash stands behind all smaller ones of both, of which n - 1 are common.
+        place = theirs + rank[rest:] - (common[1:] - np.repeat(common[cuts[:-1]], sizes[i + 1:]))
+        first = np.add.reduceat((theirs > 0) & (place <= K), cuts[:-1], dtype=np.int64)
+        yield i, first / np.minimum(K, sizes[i] + sizes[i + 1:] - np.diff(common[cuts]))
+
+
 def _similar_pairs(members: list[tuple[np.ndarray, bool]]) -> list[tuple[int, int]]:
     """Similar pairs of sketches of which one at least is open."""
     order = sorted(range(len(members)), key=lambda i: not members[i][1])
-    rows = islice(_overlaps([members[i][0] for i in order]), sum(is_open for _, is_open in members))
-    return [(order[i], order[j]) for i, both, union in rows for j in i + 1 + np.flatnonzero(both >= OVERLAP * union)]
+    rows = islice(_estimates([members[i][0] for i in order]), sum(is_open for _, is_open in members))
+    return [(order[i], order[j]) for i, like in rows for j in i + 1 + np.flatnonzero(like >= ALIKE)]
 
 
 def _deal(members: DataFrame, size: Column) -> DataFrame:
