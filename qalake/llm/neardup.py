@@ -121,7 +121,7 @@ def _leader_groups(store: RunFolder, sets: DataFrame, lists: DataFrame) -> list[
         done = acting.where(F.col("like") >= SETTLED).select(F.col("doc").alias("_done")).union(led).distinct()
         open_ = (open_.join(done, F.col("doc") == F.col("_done"), "left")
                  .select("key", "doc", (F.col("open") & F.col("_done").isNull()).alias("open")))
-        leaders_per_list, turn = 4 * leaders_per_list, turn + 1
+        leaders_per_list, turn = 2 * leaders_per_list, turn + 1
 
 
 def _met(lists: DataFrame, heads: DataFrame) -> DataFrame:
