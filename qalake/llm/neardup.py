@@ -263,6 +263,12 @@ def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
                                       ["src", "dst"])
 
 
+def _equal_sets(sketched: DataFrame) -> DataFrame:
+    """Classes of documents with equal sets that aren't empty; ``doc`` is the first of each."""
+    return (sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles")
+            .agg(F.min("doc_id").cast("long").alias("doc")))
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
     """The class of near-duplicates of every document.
 
@@ -275,16 +281,16 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.85) -> DataFrame:
         raise ValueError("the lists find links from a similarity of 0.8 on")
     store = RunFolder(documents.sparkSession, "neardup")
     every = store.keep(sketches(documents), "sketches")
-    classes = every.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").cast("long").alias("doc"))
     # A class's sketch is read from its first document, so copies are not shuffled with theirs.
-    firsts = classes.select("doc")
-    sets = store.keep(every.join(firsts, F.col("doc_id") == F.col("doc")).select("doc", "n_shingles", "sketch")
-                      .dropDuplicates(["doc"]), "sets")
+    sets = store.keep(every.join(_equal_sets(every).select("doc"), F.col("doc_id") == F.col("doc"))
+                      .select("doc", "n_shingles", "sketch").dropDuplicates(["doc"]), "sets")
+    every = store.keep(every.drop("sketch"), "sketches")  # in place of the larger table
     groups = store.keep(reduce(DataFrame.union, _leader_groups(store, sets, _lists(sets))), "groups")
     links = store.keep(_verified_links(documents, sets, groups, threshold), "links")
     parts = connected_components(links).select(F.col("node").alias("_node"), "component")
-    classes = (classes.join(parts, F.col("doc") == F.col("_node"), "left")
+    # The result reads none of these any more.
+    store.drop("sets", "groups", "links", "lists", "heads", "back", *[f"near-{turn}" for turn in range(ROUNDS)])
+    classes = (_equal_sets(every).join(parts, F.col("doc") == F.col("_node"), "left")
                .select("set_key", "n_shingles", F.coalesce("component", "doc").alias("doc")))
     copies = classes.select(F.col("set_key").alias("_key"), F.col("n_shingles").alias("_n"), F.col("doc").alias("_first"))
     out = every.select("doc_id", "n_shingles", "set_key").join(
