@@ -7,7 +7,9 @@ store that Spark can write to.
 
 The reader checks every record: gzip checksum, lengths and payload digest. After a failed
 check it searches for the next gzip member or version line from which a whole, valid record
-can be read, goes on there, and logs the bytes it had to leave out as a gap.
+can be read, goes on there, and logs the bytes it had to leave out as a gap. A gzip member may
+hold many records, so the search goes on inside it too: one bad record costs none of the others,
+and a member that is cut off or damaged gives those that can still be checked.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.sql import functions as F
 from qalake.llm.batches import for_texts
 
 _STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _PIECE = 1 << 16
+_CUT_OFF = "cut off"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -77,19 +81,28 @@ def _record(id_: int, uri: str | None, payload: bytes, digest: str, refers_to: i
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n").encode() + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, folder: str, records_per_file: int = 50_000) -> None:
-    """Write a record per row of ``mark_revisits`` into compressed archives in ``folder``."""
+def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 1 << 26) -> None:
+    """Write a record per row of ``mark_revisits`` into compressed archives in ``folder``.
+
+    An archive ends once it has about ``archive_bytes``, because a reader holds it whole. Spark
+    counts rows, not bytes, so records are handed to it in rows of an eighth of that size."""
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def pack(batches):
+        members, held = [], 0
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("id", "uri", "payload", "digest", "refers_to")]
-            members = [_member(_record(*row, date)) for row in zip(*columns, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
-
-    (for_texts(pages).mapInArrow(pack, "member binary").select(F.col("member").cast("string"))
+            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "uri", "payload", "digest", "refers_to")), strict=True):
+                members.append(_member(_record(*row, date)))
+                held += len(members[-1])
+                if 8 * held >= archive_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["members"])
+                    members, held = [], 0
+        if members:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["members"])
+
+    (for_texts(pages).mapInArrow(pack, "members binary").select(F.col("members").cast("string"))
      .write.option("lineSep", _EMPTY.decode("latin-1")).option("encoding", "ISO-8859-1")
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+     .option("maxRecordsPerFile", 8).text(folder))
 
 
 @dataclass
@@ -103,20 +116,30 @@ class Found:
     problem: str | None = None
 
 
-def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
-    """The gzip member at ``at`` and where it ends. Raises ``zlib.error`` if it is damaged."""
-    unpacker, out, view = zlib.decompressobj(31), [], memoryview(data)
+def _inflate(data: bytes, start: int, damaged: bool = False) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``start`` holds, where it ends, and its fault if it has one. A
+    damaged member gives what comes before the damage, and the place where reading stopped."""
+    unpacker, out, view, size, at = zlib.decompressobj(31), [], memoryview(data), _PIECE, start
     while not unpacker.eof:
         if at >= len(data):
-            raise zlib.error("cut off")
-        piece = view[at:at + _PIECE]
-        out.append(unpacker.decompress(piece))
+            return b"".join(out), at, _CUT_OFF
+        piece, before = view[at:at + size], unpacker.copy() if damaged else None
+        try:
+            out.append(unpacker.decompress(piece))
+        except zlib.error as problem:
+            if not damaged:
+                return _inflate(data, start, True)
+            if size == 1:
+                return b"".join(out), at, str(problem)
+            unpacker, size = before, max(1, size // 16)  # read up to the damage in smaller pieces
+            continue
         at += len(piece)
-    return b"".join(out), at - len(unpacker.unused_data)
+    return b"".join(out), at - len(unpacker.unused_data), None
 
 
-def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
-    """The plain record at ``at`` and where it ends. Raises ``ValueError`` if a check fails."""
+def _parse(data: bytes, at: int, need_digest: bool = False) -> tuple[dict[str, str], bytes, int]:
+    """The plain record at ``at`` and where it ends. Raises ``ValueError`` if a check fails, or
+    if a digest is needed and there is none to check."""
     head = data.find(b"\r\n\r\n", at)
     if head < 0 or not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), at):
         raise ValueError("no record header")
@@ -133,39 +156,69 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
         payload = block.partition(b"\r\n\r\n")[2]
         if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest[5:]:
             raise ValueError("the payload does not match its digest")
+    elif need_digest:
+        raise ValueError("no digest to check in a damaged member")
     return fields, block, end + 4
 
 
-def _read_at(data: bytes, at: int) -> tuple[list[tuple[dict[str, str], bytes]], int]:
-    if not data.startswith(b"\x1f\x8b", at):
-        fields, block, end = _parse(data, at)
-        return [(fields, block)], end
-    plain, end = _inflate(data, at)
-    records, inner = [], 0
-    while inner < len(plain):
-        fields, block, inner = _parse(plain, inner)
-        records.append((fields, block))
-    return records, end
-
-
-def salvage(data: bytes) -> Iterator[Found]:
-    """Every valid record of an archive and every gap between them, in order."""
+def _records(plain: bytes, need_digest: bool) -> Iterator[tuple[dict[str, str], bytes] | str]:
+    """Every valid record in unpacked bytes, and a description of every gap between them."""
     at, bad, why = 0, None, ""
-    while at < len(data):
+    while at < len(plain):
         try:
-            records, end = _read_at(data, at)
-        except (ValueError, zlib.error) as problem:
+            fields, block, end = _parse(plain, at, need_digest)
+        except ValueError as problem:
             if bad is None:
                 bad, why = at, str(problem)
-            found = _STARTS.search(data, at + 1)
-            at = found.start() if found else len(data)
+            found = _VERSION.search(plain, at + 1)
+            at = found.start() if found else len(plain)
             continue
         if bad is not None:
-            yield Found(bad, at - bad, {}, problem=why)
+            yield f"{why} (unpacked bytes {bad} to {at})"
             bad = None
-        for fields, block in records:
-            yield Found(at, end - at, fields, block)
+        yield fields, block
         at = end
+    if bad is not None:
+        yield f"{why} (unpacked bytes {bad} to {at})"
+
+
+def salvage(data: bytes) -> Iterator[Found]:
+    """Every valid record of an archive and every gap between them, in order.
+
+    Records have the place of their gzip member. A bad record in a sound member is a gap with
+    that place too. A damaged member is a gap up to where reading can go on, and the records
+    saved from it come first. If its checksum or coding is wrong, they need a digest that fits;
+    if it is only cut off, all whole records before the cut count."""
+    at, bad, why, unpacked = 0, None, "", 0
+    while at < len(data):
+        found: list[Found] = []
+        if data.startswith(b"\x1f\x8b", at):
+            plain, end, problem = _inflate(data, at)
+            for x in _records(plain, problem not in (None, _CUT_OFF)):
+                if not isinstance(x, str):
+                    found.append(Found(at, end - at, *x))
+                elif problem is None:
+                    found.append(Found(at, end - at, {}, problem=x))
+            if problem and found:
+                unpacked = max(unpacked, end)
+        else:
+            try:
+                fields, block, end = _parse(data, at)
+                found, problem = [Found(at, end - at, fields, block)], None
+            except ValueError as fault:
+                problem = str(fault)
+        if bad is not None and (found or problem is None):
+            yield Found(bad, at - bad, {}, problem=why)
+            bad = None
+        yield from found
+        if problem is None:
+            at = end
+            continue
+        if bad is None:
+            bad, why = at, problem
+        # Records saved from a damaged member may also stand in it uncompressed: not again.
+        starts = (x.start() for x in _STARTS.finditer(data, at + 1))
+        at = next((x for x in starts if x >= unpacked or data[x] == 0x1F), len(data))
     if bad is not None:
         yield Found(bad, len(data) - bad, {}, problem=why)
 
