@@ -47,11 +47,14 @@ def top_badge_names(badges: DataFrame, k: int = 10) -> DataFrame:
 
 def badge_earners_by_name(badges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per badge name: exact distinct badge ids and a HyperLogLog++ estimate of
-    distinct users (relative standard deviation ``rsd``)."""
-    return badges.groupBy("name").agg(
-        F.count_distinct("id").alias("awards"),
-        F.approx_count_distinct("user_id", rsd).alias("earners"),
-    ).orderBy("name")
+    distinct users (relative standard deviation ``rsd``).
+
+    Both are aggregated apart: beside an exact distinct count, Spark would keep a sketch of
+    several KB for every badge id instead of one per name."""
+    awards = badges.groupBy("name").agg(F.count_distinct("id").alias("awards"))
+    earners = badges.groupBy("name").agg(F.approx_count_distinct("user_id", rsd).alias("earners"))
+    return (awards.unionByName(earners, allowMissingColumns=True).groupBy("name")
+            .agg(F.max("awards").alias("awards"), F.max("earners").alias("earners")).orderBy("name"))
 
 
 def user_badge_counts(users: DataFrame, badges: DataFrame) -> DataFrame:

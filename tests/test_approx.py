@@ -30,6 +30,14 @@ def test_badge_earners_within_five_percent(spark, data_root):
         assert abs(earners - exact[name][1]) <= 0.05 * exact[name][1] + 1
 
 
+def test_badge_earners_keep_one_sketch_per_name(spark):
+    badges = spark.createDataFrame([(1, "a", 7), (1, "a", 7), (2, "a", 7), (3, None, None), (None, "b", 8)], "id int, name string, user_id int")
+    found = entities.badge_earners_by_name(badges)
+    assert [tuple(r) for r in found.collect()] == [(None, 1, 0), ("a", 2, 1), ("b", 0, 1)]
+    steps = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in x]
+    assert steps and not any("id#" in x.split("keys=[")[1].split("]")[0] for x in steps)
+
+
 def test_active_users_within_five_percent(spark, data_root):
     data = f"{data_root}/sf0.1"
     q, a = read_conformed(spark, data, "posts_questions"), read_conformed(spark, data, "posts_answers")
