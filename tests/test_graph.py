@@ -1,6 +1,7 @@
 """Graph operators against plain-Python versions on made-up graphs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from qalake import schemas
 from qalake.operators import graph
@@ -49,3 +50,12 @@ def test_edges_skip_self_and_unknown_owners(spark):
     assert schemas.MONTH == "month"
     got = sorted(map(tuple, graph.answer_edges(q, a).collect()))
     assert got == [(7, 8), (8, 7)]
+
+
+def test_rounds_take_no_values_through_the_driver(spark):
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "src int, dst int, _w double")
+    ranks = spark.createDataFrame([(i, i == 3, 1 / 3) for i in (1, 2, 3)], "node int, _dangling boolean, rank double")
+    labels = ranks.select("node", F.col("node").alias("label"))
+    for found in (graph._rank_round(links, ranks, 0.1, 0.85), graph._label_round(links.toDF("a", "b", "_w"), labels)):
+        assert len(found.collect()) == 3
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
