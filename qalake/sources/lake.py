@@ -62,10 +62,12 @@ def write_month(df: DataFrame, zone_root: str, table: str, month: str | None,
 
 
 def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int | None = None,
-                 rows_per_file: int | None = None, whole: bool = False) -> None:
+                 rows_per_file: int | None = None, whole: bool = False, sorted_out: bool = False) -> None:
     """Replace every month present in ``df`` in one job (dynamic partition overwrite).
 
     With ``whole``, ``df`` is the whole table and replaces it, months without rows included.
+    With ``sorted_out``, ``df`` is read from files that hold one month each. Its rows are written
+    where they are read, without a shuffle, to no more files than these.
 
     By default rows are rebalanced on the month: adaptive execution packs small months
     into one task and splits a month that holds a large share of the table over many
@@ -81,7 +83,7 @@ def write_months(df: DataFrame, zone_root: str, table: str, files_per_month: int
         salt = F.pmod(F.xxhash64(F.col("id")), F.lit(files_per_month))
         writer_input = df.repartition(F.col(schemas.MONTH), salt)
     else:
-        writer_input = df.hint("rebalance", schemas.MONTH)
+        writer_input = df if sorted_out else df.hint("rebalance", schemas.MONTH)
     (writer_input.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(schemas.MONTH).parquet(table_dir(zone_root, table)))
 

@@ -78,3 +78,15 @@ def test_publish_default_overwrites(spark, small):
     warehouse.publish_table(df, f"{db}.t")
     assert warehouse.publish_table(df, f"{db}.t").count() == 1
     assert warehouse.publish_table(df, f"{db}.t", mode="append").count() == 2
+
+
+def test_months_in_files_of_their_own_are_written_where_they_are_read(spark, tmp_path):
+    rows = spark.range(30).select(F.col("id").cast("int"), F.lit(lake.month_date("2020-05")).alias("month"))
+    rows = rows.to(schemas.with_month(schemas.schema_for("badges")))
+    lake.write_month(rows, f"{tmp_path}/zone", "badges", "2020-05", files=3)
+    lake.write_months(lake.read_zone_table(spark, f"{tmp_path}/zone", "badges"), f"{tmp_path}/next", "badges", whole=True, sorted_out=True)
+    db = warehouse.create_database(spark, f"{tmp_path}/warehouse")
+    warehouse.create_external_table(spark, f"{db}.badges_external", lake.table_dir(f"{tmp_path}/next", "badges"))
+    copy = warehouse.create_partitioned_table(spark, f"{db}.badges_external", f"{db}.badges")
+    assert rows_of(copy) == rows_of(rows)
+    assert len(copy.inputFiles()) == 3
